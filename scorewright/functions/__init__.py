@@ -8,6 +8,7 @@ from scorewright.functions.dates import (
     profile_period,
 )
 from scorewright.functions.numbers import (
+    exact_sum,
     ieee_divide,
     nan_to_null,
     read_number,
@@ -19,6 +20,7 @@ from scorewright.functions.numbers import (
 
 __all__ = [
     "day_key",
+    "exact_sum",
     "ieee_divide",
     "month_age",
     "nan_to_null",

@@ -21,9 +21,14 @@ def _col(c: Column | str) -> Column:
 
 
 def read_number(c: Column | str) -> Column:
-    """Text measure to double: decimal text is read, anything else is null."""
+    """Text measure to double: decimal text is read, anything else is null.
+
+    A number too large for a double (such as '1e999') is null as well, so
+    typed measures are always finite.
+    """
     text = F.regexp_replace(_col(c).cast("string"), EDGE_SPACE_PATTERN, "")
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -45,9 +50,32 @@ def ieee_divide(numerator: Column, denominator: Column) -> Column:
     )
 
 
+# Exact summation: finite values below this magnitude are summed as decimals.
+EXACT_TYPE = "decimal(38,18)"
+EXACT_LIMIT = 1e15
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of doubles that does not depend on the order of the rows.
+
+    Floating-point addition is not associative, so a plain ``sum`` can differ in
+    its last bit between partitionings, and a feature that lands on a scorecard
+    split could change bins.  Finite values are summed exactly as
+    ``decimal(38,18)`` (a double converts to it with an error far below its
+    own precision) and the total is rounded to double once.  Infinite and very
+    large values are added in double afterwards; +Infinity plus -Infinity is NaN.
+    A group without any non-null value sums to null.
+    """
+    small = F.when(F.abs(c) < EXACT_LIMIT, c)
+    rest = F.when(~(F.abs(c) < EXACT_LIMIT), c)
+    exact = F.sum(small.cast(EXACT_TYPE)).cast("double")
+    value = F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
+    return F.when(F.count(c) > 0, value)
+
+
 def total(c: Column) -> Column:
-    """Sum in which nulls count as 0; a group of only nulls sums to 0."""
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    """Exact sum in which nulls count as 0; a group of only nulls sums to 0."""
+    return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
 def sum0(c: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.numbers import nan_to_null, sum0
+from scorewright.functions.numbers import exact_sum, nan_to_null, sum0
 
 DEFAULT_WINDOWS = (3, 6, 9)
 DEFAULT_STATS = ("mean", "min", "max", "sum", "count", "avg")
@@ -46,7 +46,7 @@ def lookback_columns(value: str, windows=DEFAULT_WINDOWS, stats=DEFAULT_STATS,
         has_rows = F.count_if(inside) > 0
         in_window = F.when(inside, v)
         exprs = {
-            "mean": nan_to_null(F.avg(in_window)),
+            "mean": nan_to_null(exact_sum(in_window) / F.count(in_window)),
             "min": F.min(in_window),
             "max": F.max(in_window),
             "sum": F.when(has_rows, sum0(in_window)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.numbers import read_number
+from scorewright.functions.numbers import exact_sum, read_number
 
 # Counter names are matched case-sensitively, as the bureau spells them.
 TERMINATED_MARK = "Terminated"
@@ -31,7 +31,7 @@ def summary_features(items: DataFrame) -> DataFrame:
                       .agg(F.max("value").alias("value")))
     item, family = F.col("item"), F.col("family")
     return distinct_items.groupBy("application_id").agg(
-        F.sum(F.when(item.contains(TERMINATED_MARK), F.col("value")))
+        exact_sum(F.when(item.contains(TERMINATED_MARK), F.col("value")))
         .alias("contracts_summary_terminates"),
         F.max(F.when((family == "card") & (item == RENOUNCED_ITEM), F.col("value")))
         .alias("card_summary_renounces"),

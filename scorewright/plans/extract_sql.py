@@ -20,6 +20,13 @@ def _num(x: str) -> str:
             f"THEN CAST({t} AS DOUBLE) END)")
 
 
+def _xsum(x: str) -> str:
+    """Order-independent sum: finite values summed as decimals, rounded to double once."""
+    return (f"(CASE WHEN count({x}) > 0 THEN coalesce(CAST(sum(CASE WHEN abs({x}) < 1e15 "
+            f"THEN CAST({x} AS DECIMAL(38,18)) END) AS DOUBLE), 0) + "
+            f"coalesce(sum(CASE WHEN NOT abs({x}) < 1e15 THEN {x} END), 0) END)")
+
+
 def _period(y: str, m: str) -> str:
     return (f"(CASE WHEN regexp_full_match({y}, '[0-9]{{4}}') "
             f"AND regexp_full_match({m}, '0?[1-9]|1[0-2]') "
@@ -82,9 +89,9 @@ JIP = f"""jip AS (
    AND p.contract_code = c.contract_code
   WHERE p.family = 'instalment' AND p.contract_code IS NOT NULL)"""
 
-CM = """cm AS (
-  SELECT application_id, period, coalesce(sum(residual_amount), 0) AS cc_os,
-         coalesce(sum(credit_limit), 0) AS cc_lmt, coalesce(sum(utilization), 0) AS cc_utl
+CM = f"""cm AS (
+  SELECT application_id, period, coalesce({_xsum('residual_amount')}, 0) AS cc_os,
+         coalesce({_xsum('credit_limit')}, 0) AS cc_lmt, coalesce({_xsum('utilization')}, 0) AS cc_utl
   FROM jcl WHERE period IS NOT NULL GROUP BY application_id, period)"""
 
 CU = """cu AS (
@@ -92,22 +99,22 @@ CU = """cu AS (
          CASE WHEN cc_lmt <> 0 THEN cc_os / cc_lmt END AS cc_os_rate
   FROM cm)"""
 
-OM = """om AS (
-  SELECT application_id, period, coalesce(sum(granted), 0) AS od_lmt,
-         coalesce(sum(utilization), 0) AS od_utl
+OM = f"""om AS (
+  SELECT application_id, period, coalesce({_xsum('granted')}, 0) AS od_lmt,
+         coalesce({_xsum('utilization')}, 0) AS od_utl
   FROM jop WHERE period IS NOT NULL GROUP BY application_id, period)"""
 
 OU = f"""ou AS (
   SELECT application_id, period, od_lmt, od_utl, {_ieee('od_utl', 'od_lmt')} AS od_utl_rate
   FROM om)"""
 
-IM = """im AS (
-  SELECT application_id, period, coalesce(sum(payment), 0) AS ins_mthly_pmt,
+IM = f"""im AS (
+  SELECT application_id, period, coalesce({_xsum('payment')}, 0) AS ins_mthly_pmt,
          CASE WHEN count(*) FILTER (WHERE financing_type = '22') > 0
-              THEN coalesce(sum(payment) FILTER (WHERE financing_type = '22'), 0) END
+              THEN coalesce({_xsum("CASE WHEN financing_type = '22' THEN payment END")}, 0) END
            AS cashL_mth_pmt,
          CASE WHEN count(*) FILTER (WHERE financing_type = '23') > 0
-              THEN coalesce(sum(payment) FILTER (WHERE financing_type = '23'), 0) END
+              THEN coalesce({_xsum("CASE WHEN financing_type = '23' THEN payment END")}, 0) END
            AS consumerL_mth_pmt
   FROM jip WHERE period IS NOT NULL GROUP BY application_id, period)"""
 
@@ -123,16 +130,16 @@ LIVING = """lv AS (
          remaining_terms, remaining_amount
   FROM tc WHERE family = 'instalment' AND phase = 'LV')"""
 
-LIVING_TOTALS = """lvt AS (
-  SELECT application_id, coalesce(sum(remaining_amount), 0) AS remaining_amount,
-         coalesce(sum(total_amount), 0) AS total_amount,
-         coalesce(sum(remaining_terms), 0) AS remaining_terms,
-         coalesce(sum(total_terms), 0) AS total_terms
+LIVING_TOTALS = f"""lvt AS (
+  SELECT application_id, coalesce({_xsum('remaining_amount')}, 0) AS remaining_amount,
+         coalesce({_xsum('total_amount')}, 0) AS total_amount,
+         coalesce({_xsum('remaining_terms')}, 0) AS remaining_terms,
+         coalesce({_xsum('total_terms')}, 0) AS total_terms
   FROM lv GROUP BY application_id)"""
 
 SUMMARY_FEATURES = f"""sf AS (
   SELECT application_id,
-         sum({_num('value')}) FILTER (WHERE contains(item, 'Terminated'))
+         {_xsum("CASE WHEN contains(item, 'Terminated') THEN " + _num('value') + " END")}
            AS contracts_summary_terminates,
          max({_num('value')}) FILTER (WHERE family = 'card' AND item = 'NumberOfRenounced')
            AS card_summary_renounces
@@ -142,7 +149,7 @@ SUMMARY_FEATURES = f"""sf AS (
 LOOKBACK_FEATURES = f"""
 f_card AS (
   SELECT cu.application_id, max(cc_os_rate) AS cc_os_rate_max_l25m,
-         coalesce(sum(cc_os_rate), 0) / 25 AS cc_os_rate_avg_l25m
+         coalesce({_xsum('cc_os_rate')}, 0) / 25 AS cc_os_rate_avg_l25m
   FROM cu JOIN apps USING (application_id)
   WHERE {_age('cu.period', 'apps.as_of')} BETWEEN 0 AND 25 GROUP BY cu.application_id),
 f_od AS (
@@ -152,11 +159,11 @@ f_od AS (
         FROM ou JOIN apps USING (application_id)
         WHERE {_age('ou.period', 'apps.as_of')} BETWEEN 0 AND 25 GROUP BY ou.application_id)),
 f_consumer AS (
-  SELECT im.application_id, coalesce(sum(consumerL_mth_pmt), 0) AS consumerL_mth_pmt_sum_l25m
+  SELECT im.application_id, coalesce({_xsum('consumerL_mth_pmt')}, 0) AS consumerL_mth_pmt_sum_l25m
   FROM im JOIN apps USING (application_id)
   WHERE {_age('im.period', 'apps.as_of')} BETWEEN 0 AND 25 GROUP BY im.application_id),
 f_cash AS (
-  SELECT im.application_id, coalesce(sum(cashL_mth_pmt), 0) AS cashL_mth_pmt_sum_l4m
+  SELECT im.application_id, coalesce({_xsum('cashL_mth_pmt')}, 0) AS cashL_mth_pmt_sum_l4m
   FROM im JOIN apps USING (application_id)
   WHERE {_age('im.period', 'apps.as_of')} BETWEEN 0 AND 4 GROUP BY im.application_id),
 f_status AS (
@@ -248,9 +255,10 @@ def _lookback_stats_sql() -> str:
     for n in (4, 7, 10):
         w = f"{_age('cu.period', 'apps.as_of')} BETWEEN 0 AND {n}"
         has = f"count(*) FILTER (WHERE {w}) > 0"
-        total = f"coalesce(sum(cc_os_rate) FILTER (WHERE {w}), 0)"
+        in_w = f"CASE WHEN {w} THEN cc_os_rate END"
+        total = f"coalesce({_xsum(in_w)}, 0)"
         cols += [
-            f"avg(cc_os_rate) FILTER (WHERE {w}) AS cc_os_rate_mean_l{n}m",
+            f"{_xsum(in_w)} / count({in_w}) AS cc_os_rate_mean_l{n}m",
             f"min(cc_os_rate) FILTER (WHERE {w}) AS cc_os_rate_min_l{n}m",
             f"max(cc_os_rate) FILTER (WHERE {w}) AS cc_os_rate_max_l{n}m",
             f"CASE WHEN {has} THEN {total} END AS cc_os_rate_sum_l{n}m",

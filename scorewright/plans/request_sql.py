@@ -158,3 +158,44 @@ SELECT ea.request_id, ea.customer_id, ea.as_of,
   (SELECT count(*) FROM ep WHERE ep.request_id = ea.request_id) AS profiles,
   (SELECT count(*) FROM es WHERE es.request_id = ea.request_id) AS summary_items
 FROM ea"""
+
+
+def _as_bureau_tables() -> list[str]:
+    """The unnested requests shaped as the flat extract (measures back to text)."""
+    def txt(c: str) -> str:
+        return f"CAST({c} AS VARCHAR) AS {c}"
+
+    return [
+        "loan_applications AS (SELECT request_id AS application_id, customer_id, as_of FROM ea)",
+        "report_summaries AS (SELECT request_id AS application_id, family, item, "
+        f"{txt('value')} FROM es)",
+        "granted_contracts AS (SELECT request_id AS application_id, family, contract_code, "
+        "phase, financing_type, " + ", ".join(txt(c) for c in (
+            "credit_limit", "total_amount", "total_terms", "remaining_terms",
+            "remaining_amount")) + ", last_update FROM ec)",
+        "contract_profiles AS (SELECT request_id AS application_id, NULL AS customer_id, family, "
+        "contract_code, reference_year, reference_month, " + ", ".join(txt(c) for c in (
+            "status", "residual_amount", "utilization", "granted")) +
+        ", CAST(NULL AS VARCHAR) AS guaranteed_amount, default_flag FROM ep)",
+    ]
+
+
+def _over_requests(extract_statement: str, columns: str) -> str:
+    inner = extract_statement.removeprefix("WITH ")
+    ctes = [PARSED, APPLICATIONS, FAMILIES, CONTRACT_DOCS, CONTRACTS, PROFILES, SUMMARIES,
+            *_as_bureau_tables()]
+    return ("SELECT " + columns + " FROM (WITH " + ",\n".join(ctes) + ",\n" + inner + ")")
+
+
+def _request_statements():
+    from scorewright.features_spec import FEATURES
+    from scorewright.plans import extract_sql
+
+    features = _over_requests(extract_sql.BUILD_FEATURE_TABLE_SQL,
+                              "application_id AS request_id, " + ", ".join(FEATURES))
+    scored = _over_requests(extract_sql.SCORE_EXTRACT_BATCH_SQL,
+                            "application_id AS request_id, * EXCLUDE (application_id)")
+    return features, scored
+
+
+REQUEST_FEATURES_SQL, SCORE_REQUEST_BATCH_SQL = _request_statements()

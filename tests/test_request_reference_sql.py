@@ -22,6 +22,7 @@ CASES = {
     "extract_profiles": (jobs.extract_profiles_job, sql.EXTRACT_PROFILES_SQL),
     "ingest_requests_to_tables": (jobs.ingest_requests_to_tables_job,
                                   sql.INGEST_REQUESTS_TO_TABLES_SQL),
+    "request_features": (jobs.request_features_job, sql.REQUEST_FEATURES_SQL),
 }
 
 
@@ -33,3 +34,10 @@ def test_request_job_matches_reference_sql(spark, dataset, name):
     actual = [tuple(r) for r in job(spark, folder).collect()]
     expected = duck(folder).execute(statement).fetchall()
     assert_same_rows(actual, expected)
+
+
+def test_score_request_batch_matches_reference_sql(spark):
+    folder = data_dir("sf0.01")
+    actual = [tuple(r) for r in jobs.score_request_batch_job(spark, folder).collect()]
+    expected = duck(folder).execute(sql.SCORE_REQUEST_BATCH_SQL).fetchall()
+    assert_same_rows(actual, expected)
