@@ -28,9 +28,8 @@ def profile_period(year: Column | str, month: Column | str) -> Column:
     A year that is not four digits, or a month outside 1..12, gives null.
     """
     y, m = _col(year), _col(month)
-    text = F.concat(y, F.lpad(m, 2, "0"))
     return F.when(y.rlike(YEAR_PATTERN) & m.rlike(MONTH_PATTERN),
-                  F.try_to_date(text, "yyyyMM"))
+                  F.make_date(y.cast("int"), m.cast("int"), F.lit(1)))
 
 
 def month_age(start: Column | str, as_of: Column | str) -> Column:

@@ -12,21 +12,26 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Leading and trailing white space of any kind.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space ignored around a number.
+EDGE_SPACE = " \t\r\n"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: Column | str) -> Column:
+    """Text without surrounding spaces, tabs and line breaks."""
+    return F.trim(_col(c).cast("string"), F.lit(EDGE_SPACE))
+
+
 def read_number(c: Column | str) -> Column:
     """Text measure to double: decimal text is read, anything else is null.
 
     A number too large for a double (such as '1e999') is null as well, so
     typed measures are always finite.
     """
-    text = F.regexp_replace(_col(c).cast("string"), EDGE_SPACE_PATTERN, "")
+    text = trim_space(c)
     value = text.try_cast("double")
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 

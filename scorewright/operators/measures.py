@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.functions.numbers import DECIMAL_PATTERN, EDGE_SPACE_PATTERN, read_number
+from scorewright.functions.numbers import read_number
 
 CONTRACT_MEASURES = ("credit_limit", "total_amount", "total_terms", "remaining_terms",
                      "remaining_amount")
@@ -56,8 +56,7 @@ def measure_quality_report(tables: dict[str, tuple[DataFrame, tuple[str, ...]]])
         aggs = [F.count(F.lit(1)).alias("rows")]
         for c in columns:
             col = F.col(c)
-            trimmed = F.regexp_replace(col, EDGE_SPACE_PATTERN, "")
-            readable = trimmed.rlike(DECIMAL_PATTERN)
+            readable = read_number(col).isNotNull()
             aggs += [
                 F.count_if(col.isNull()).alias(f"{c}__nulls"),
                 F.count_if(col == "").alias(f"{c}__empty"),

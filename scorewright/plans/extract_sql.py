@@ -14,7 +14,7 @@ from scorewright.features_spec import FEATURES, SCORE_FACTOR, SCORE_OFFSET
 
 def _num(x: str) -> str:
     """Decimal text to double, anything else null (as ``read_number``)."""
-    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({x}, ' \t\r\n')"
     return (f"(CASE WHEN regexp_full_match({t}, "
             f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST({t} AS DOUBLE) END)")

@@ -12,7 +12,7 @@ HISTORY_PATH = "$.pcb_info.pcb_output.CI_Req_Output.CreditHistory"
 
 
 def _num(x: str) -> str:
-    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({x}, ' \t\r\n')"
     return (f"(CASE WHEN regexp_full_match({t}, "
             f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST({t} AS DOUBLE) END)")
