@@ -88,3 +88,27 @@ def test_scoring_rejects_overlapping_bins(spark, name):
     job, _ = SCORING[name]
     with pytest.raises(ScorecardError):
         job(spark, data_dir("odd"))
+
+
+def test_stale_masked_scoring_equals_scoring_of_masked_contracts(spark):
+    folder = data_dir("sf0.001")
+    con = duck(folder)
+    # A contract whose last update (DDMMYYYY, lost zero restored) is unreadable or more
+    # than six bureau months before the as-of date loses its credit limit, nothing else.
+    fixed = ("CASE WHEN length(g.last_update) < 7 THEN NULL WHEN length(g.last_update) = 7 "
+             "THEN '0' || g.last_update ELSE g.last_update END")
+    updated = (f"CASE WHEN regexp_full_match({fixed}, '[0-9]{{8}}') "
+               f"THEN CAST(try_strptime({fixed}, '%d%m%Y') AS DATE) END")
+    months = f"ceil((CAST(a.as_of AS DATE) - {updated}) / 30.5)"
+    stale = f"coalesce({months} > 6, true)"
+    con.execute("ALTER VIEW granted_contracts RENAME TO granted_contracts_raw")
+    con.execute(f"""CREATE VIEW granted_contracts AS
+        SELECT g.* REPLACE (CASE WHEN {stale} THEN NULL ELSE g.credit_limit END AS credit_limit)
+        FROM granted_contracts_raw g LEFT JOIN loan_applications a USING (application_id)""")
+    expected = con.execute(sql.SCORE_EXTRACT_BATCH_SQL).fetchall()
+    counts = dict(con.execute(f"""SELECT g.application_id, count(*) FILTER (WHERE {stale})
+        FROM granted_contracts_raw g LEFT JOIN loan_applications a USING (application_id)
+        GROUP BY ALL""").fetchall())
+    actual = jobs.score_extract_stale_masked_job(spark, folder).collect()
+    assert_same_rows([tuple(r)[:-1] for r in actual], expected)
+    assert all(r["stale_contracts"] == counts.get(r["application_id"], 0) for r in actual)
