@@ -55,9 +55,12 @@ def ieee_divide(numerator: Column, denominator: Column) -> Column:
     )
 
 
-# Exact summation: finite values below this magnitude are summed as decimals.
+# Exact summation: fractional values below this magnitude are summed as decimals.
 EXACT_TYPE = "decimal(38,18)"
 EXACT_LIMIT = 1e15
+# Whole numbers below this magnitude add up exactly in double for groups of up to
+# 2**17 values, so they skip the slower decimal arithmetic.
+WHOLE_LIMIT = 2.0 ** 36
 
 
 def exact_sum(c: Column) -> Column:
@@ -65,22 +68,26 @@ def exact_sum(c: Column) -> Column:
 
     Floating-point addition is not associative, so a plain ``sum`` can differ in
     its last bit between partitionings, and a feature that lands on a scorecard
-    split could change bins.  Finite values are summed exactly as
-    ``decimal(38,18)`` (a double converts to it with an error far below its
-    own precision) and the total is rounded to double once.  Infinite and very
-    large values are added in double afterwards; +Infinity plus -Infinity is NaN.
-    A group without any non-null value sums to null.
+    split could change bins.  Whole numbers (most amounts) are summed in double,
+    which is exact for them; other finite values are summed exactly as
+    ``decimal(38,18)`` (a double converts to it with an error far below its own
+    precision) and rounded to double once.  Infinite and very large values are
+    added last, in double; +Infinity plus -Infinity is NaN.  A group without any
+    non-null value sums to null.
     """
-    small = F.when(F.abs(c) < EXACT_LIMIT, c)
-    rest = F.when(~(F.abs(c) < EXACT_LIMIT), c)
-    exact = F.sum(small.cast(EXACT_TYPE)).cast("double")
-    value = F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
-    return F.when(F.count(c) > 0, value)
+    return F.when(F.count(c) > 0, total(c))
 
 
 def total(c: Column) -> Column:
-    """Exact sum in which nulls count as 0; a group of only nulls sums to 0."""
-    return F.coalesce(exact_sum(c), F.lit(0.0))
+    """Exact sum (as ``exact_sum``) in which nulls count as 0; only nulls sum to 0."""
+    whole_number = (F.abs(c) < WHOLE_LIMIT) & (c == F.floor(c))
+    small = F.abs(c) < EXACT_LIMIT
+    whole = F.when(whole_number, c)
+    fraction = F.when(small & ~whole_number, c)
+    rest = F.when(~small, c)
+    return (F.coalesce(F.sum(whole), F.lit(0.0))
+            + F.coalesce(F.sum(fraction.cast(EXACT_TYPE)).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(rest), F.lit(0.0)))
 
 
 def sum0(c: Column) -> Column:

@@ -21,8 +21,11 @@ def _num(x: str) -> str:
 
 
 def _xsum(x: str) -> str:
-    """Order-independent sum: finite values summed as decimals, rounded to double once."""
-    return (f"(CASE WHEN count({x}) > 0 THEN coalesce(CAST(sum(CASE WHEN abs({x}) < 1e15 "
+    """Order-independent sum: whole numbers in double, fractions as decimals, then the rest."""
+    whole = f"(abs({x}) < 68719476736 AND {x} = floor({x}))"
+    return (f"(CASE WHEN count({x}) > 0 THEN "
+            f"coalesce(sum(CASE WHEN {whole} THEN {x} END), 0) + "
+            f"coalesce(CAST(sum(CASE WHEN abs({x}) < 1e15 AND NOT {whole} "
             f"THEN CAST({x} AS DECIMAL(38,18)) END) AS DOUBLE), 0) + "
             f"coalesce(sum(CASE WHEN NOT abs({x}) < 1e15 THEN {x} END), 0) END)")
 
