@@ -1,17 +1,20 @@
 """JSON nodes that hold either a list or a single object.
 
 Bureau reports send ``GrantedContract`` and ``Profiles`` as a list, a single
-object, ``[]``, ``null`` or not at all.  Declaring such a node as an array in a
-schema silently turns the single-object case into null, and declaring it as an
-array of structs lets one bad element null the whole list.  So the node is read
-as its raw JSON text, coerced to an array of element texts, and every element
-is parsed on its own.
+object, ``[]``, ``null`` or not at all.  Inside a larger schema, an array field
+silently turns the single-object case into null, so such a node is declared as
+text and parsed on its own: ``from_json`` with an array-of-struct schema reads
+a list and, at the top level, reads a single object as a one-element list.  A
+list holding a non-object element (a number, a string, a list) makes that parse
+null as a whole; only then is the node split into element texts and every
+element parsed on its own, so one bad element never hides its siblings.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def element_texts(raw: Column) -> Column:
@@ -29,3 +32,15 @@ def element_texts(raw: Column) -> Column:
 def is_object_text(text: Column) -> Column:
     """True for the text of a JSON object."""
     return F.coalesce(F.trim(text).startswith("{"), F.lit(False))
+
+
+def parse_children(raw: Column, schema: T.StructType) -> Column:
+    """array<struct> of the node's children, keeping list positions.
+
+    Null, ``[]`` or no node gives an empty array; an element that is not an
+    object is a null entry, which callers skip.
+    """
+    whole = F.from_json(raw, T.ArrayType(schema))
+    one_by_one = F.transform(element_texts(raw),
+                             lambda t: F.when(is_object_text(t), F.from_json(t, schema)))
+    return F.coalesce(whole, one_by_one)

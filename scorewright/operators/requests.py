@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from scorewright.features_spec import FAMILY_NODES
 from scorewright.functions.dates import day_key, parse_local_datetime
-from scorewright.functions.json_nodes import element_texts, is_object_text
+from scorewright.functions.json_nodes import parse_children
 from scorewright.functions.numbers import read_number
 
 _S = T.StringType()
@@ -75,6 +75,9 @@ PROFILE_SCHEMA = T.StructType([
         "Granted", "Default")
 ])
 
+# Enough of a profile to count the objects of a Profiles node.
+PROFILE_COUNT_SCHEMA = T.StructType([T.StructField("ReferenceYear", _S)])
+
 HISTORY_KEY = "CreditHistory"
 
 
@@ -198,17 +201,15 @@ def _contract_docs(parsed: DataFrame) -> DataFrame:
     """One row per contract object: family, position and parsed fields."""
     return (_families(parsed)
             .select("request_id", "family",
-                    F.posexplode(element_texts(F.col("GrantedContract"))).alias("seq", "text"))
-            .where(is_object_text(F.col("text")))
-            .select("request_id", "family", "seq",
-                    F.from_json(F.col("text"), CONTRACT_SCHEMA).alias("c")))
+                    F.posexplode(parse_children(F.col("GrantedContract"), CONTRACT_SCHEMA))
+                    .alias("seq", "c"))
+            .where(F.col("c").isNotNull()))
 
 
-def _profile_elements(profiles_text: Column) -> Column:
-    """Profile object texts with their positions in the list."""
-    return F.filter(F.transform(element_texts(profiles_text),
-                                lambda t, i: F.struct(i.alias("pos"), t.alias("text"))),
-                    lambda e: is_object_text(e["text"]))
+def _profile_count(profiles_text: Column) -> Column:
+    """Number of profile objects in the node."""
+    children = parse_children(profiles_text, PROFILE_COUNT_SCHEMA)
+    return F.size(F.filter(children, lambda p: p.isNotNull()))
 
 
 def contracts(parsed: DataFrame) -> DataFrame:
@@ -225,7 +226,7 @@ def contracts(parsed: DataFrame) -> DataFrame:
         read_number(c["RemainingInstalmentsNumber"]).alias("remaining_terms"),
         read_number(c["RemainingInstalmentsAmount"]).alias("remaining_amount"),
         c["CommonData"]["DateOfLastUpdate"].alias("last_update"),
-        F.size(_profile_elements(c["Profiles"])).alias("n_profiles"),
+        _profile_count(c["Profiles"]).alias("n_profiles"),
     )
 
 
@@ -235,9 +236,8 @@ def profiles(parsed: DataFrame) -> DataFrame:
     rows = (_contract_docs(parsed)
             .select("request_id", "family", "seq",
                     c["CommonData"]["CBContractCode"].alias("contract_code"),
-                    F.explode(_profile_elements(c["Profiles"])).alias("e"))
-            .select("request_id", "family", "seq", "contract_code", F.col("e.pos").alias("pos"),
-                    F.from_json(F.col("e.text"), PROFILE_SCHEMA).alias("p")))
+                    F.posexplode(parse_children(c["Profiles"], PROFILE_SCHEMA)).alias("pos", "p"))
+            .where(F.col("p").isNotNull()))
     p = F.col("p")
     return rows.select(
         "request_id", "family", "seq", "pos", "contract_code",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.features_spec import FEATURES
 from scorewright.operators import contracts as contract_ops
 from scorewright.operators import joins, monthly, profiles, scorecard
 from scorewright.operators.applications import application_key
@@ -307,8 +306,3 @@ def score_extract_stale_masked_job(spark: SparkSession, folder: str) -> DataFram
             .withColumn("stale_contracts", F.coalesce(F.col("stale_contracts"), F.lit(0)))
             .select(*scored.columns, "stale_contracts"))
 
-
-__all__ = [name for name in dir() if name.endswith("_job")] + [
-    "FEATURES", "by_application", "feature_table", "features_of", "load_scorecard",
-    "score_applications",
-]

@@ -38,6 +38,22 @@ def reused(df: DataFrame):
         df.unpersist()
 
 
+@contextmanager
+def reused_tables(t: req.RequestTables):
+    """Keep the unnested tables while the feature plan reads each of them several times.
+
+    Every JSON level is then parsed once per request.  A cached table keeps
+    the request-id partitioning of the plan that produced it.
+    """
+    kept = {name: getattr(t, name).persist(StorageLevel.MEMORY_AND_DISK)
+            for name in ("applications", "summaries", "contracts", "profiles")}
+    try:
+        yield req.RequestTables(quarantine=t.quarantine, **kept)
+    finally:
+        for df in kept.values():
+            df.unpersist()
+
+
 def read_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return req.read_reports(tables.requests(spark, folder))
 
@@ -103,8 +119,7 @@ def score_request_batch_job(spark: SparkSession, folder: str,
     card = load_scorecard(spark, folder)
     root = output or job_folder(spark, "request_scoring")
     first = req.first_copies(tables.requests(spark, folder))
-    with reused(first):
-        t = req.unnest(first)
+    with reused(first), reused_tables(req.unnest(first)) as t:
         write_and_read(spark, t.quarantine, os.path.join(root, "quarantine"), sort_key=KEY)
         scored = scorecard.score_features(features_of(t), card, key=KEY)
         return write_and_read(spark, scored, os.path.join(root, "responses"), sort_key=KEY)

@@ -35,7 +35,12 @@ from pyspark.sql.streaming import StreamingQuery
 from scorewright.operators import requests as req
 from scorewright.operators import scorecard as sc
 from scorewright.plans.extract_jobs import load_scorecard
-from scorewright.plans.request_jobs import INGEST_TABLES, features_of, ingest_counts
+from scorewright.plans.request_jobs import (
+    INGEST_TABLES,
+    features_of,
+    ingest_counts,
+    reused_tables,
+)
 from scorewright.session import job_folder
 
 KEY = "request_id"
@@ -123,8 +128,9 @@ def start_request_scoring(requests: DataFrame, card: sc.Scorecard, output: str,
     """
     def write_outputs(t: req.RequestTables, batch_id: int) -> None:
         _write(t.quarantine, _batch_path(output, "quarantine", batch_id))
-        scored = sc.score_features(features_of(t), card, key=KEY)
-        _write(scored, _batch_path(output, "responses", batch_id))
+        with reused_tables(t) as kept:
+            scored = sc.score_features(features_of(kept), card, key=KEY)
+            _write(scored, _batch_path(output, "responses", batch_id))
 
     writer = (requests.writeStream
               .foreachBatch(lambda df, i: _handle(output, i, df, write_outputs))
