@@ -226,7 +226,7 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def build_feature_table_job(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
     """Writes the feature table (replacing any earlier run) and returns it."""
-    path = output or job_folder(spark, "feature_table")
+    path = job_folder(spark, "feature_table", output)
     return write_and_read(spark, feature_table(spark, folder), path, sort_key=KEY)
 
 # --------------------------------------------------------------------- scoring
@@ -272,14 +272,14 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
 def score_extract_batch_job(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
     """Validates the scorecard, scores every application, replaces the response table."""
-    path = output or job_folder(spark, "extract_responses")
+    path = job_folder(spark, "extract_responses", output)
     return write_and_read(spark, score_applications(spark, folder), path, sort_key=KEY)
 
 
 def score_response_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes one JSON object per application to the response folder and returns the rows."""
     responses = score_applications(spark, folder)
-    path = output or job_folder(spark, "responses_json")
+    path = job_folder(spark, "responses_json", output)
     write_json_lines(responses, path)
     return spark.read.schema(responses.schema).json(path)
 

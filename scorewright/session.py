@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,11 +56,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A per-job output folder under the shared folder, stable across reruns."""
-    return os.path.join(shared_folder(spark), "scorewright", name)
+def job_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A per-job output folder, stable across reruns, that the library owns.
 
+    It lies under ``root`` when given, else under the shared folder.  Jobs
+    replace only the contents of such folders, never ``root`` itself.
+    """
+    return os.path.join(root or shared_folder(spark), "scorewright", name)
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, never used folder under the shared folder."""
-    return os.path.join(shared_folder(spark), "scorewright", f"{name}-{uuid.uuid4().hex}")
