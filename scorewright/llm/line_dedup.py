@@ -8,7 +8,8 @@ shorter has at least ``MIN_WORDS`` words. Every line that repeats an earlier lin
 Near repeats meet in a deletion neighbourhood: each line emits a hashed key for every
 way to leave out one word, and lines with an equal key are compared. Only lines that can
 have a partner emit keys: one edit leaves either the first or the last half of the words
-alone, so a line whose halves occur in no other line has none.
+alone, so a line looks for partners only where one of its halves occurs in another line,
+and leaves out words only in the rest.
 """
 
 from __future__ import annotations
@@ -16,106 +17,138 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.llm.storage import stored
+
 MIN_WORDS = 5
-#: A line of more words counts as several, one after the other.
+#: A line of more words counts as several pieces, one after the other.
 MAX_WORDS = 200
-_PIECE = rf"(?:[^\n ]*+ ){{0,{MAX_WORDS - 1}}}+[^\n ]*+[ \n]?+"
-
-
-def _pieces(text: str) -> Column:
-    """The lines of a text with their line breaks; put together they are the text."""
-    return F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+#: Key sets up to this number of rows are broadcast; larger ones are joined by a shuffle.
+BROADCAST_KEYS = 20_000_000
+_PIECE = rf"(?:[^ ]*+ ){{0,{MAX_WORDS - 1}}}+[^ ]*+ ?+"
 
 
 def _text_key() -> Column:
     return F.xxhash64("text", F.length("text"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``at, words, n, hash`` of lines with a word; ``at`` is where, and sorts by age."""
-    lines = docs.select("doc_id", _text_key().alias("text_key"), F.posexplode(_pieces("text")).alias("line", "piece"))
-    words = F.trim(F.regexp_replace(F.lower("piece"), r"\s+", " "))
-    return (lines.select(F.struct("doc_id", "text_key", "line").alias("at"), words.alias("words"))
-            .where("words <> ''")
-            .select("at", "words", (F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1).alias("n"),
-                    F.xxhash64("words").alias("hash")))
+def _lines(text: str) -> Column:
+    """The lines of a text, each as an array of its pieces."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(
+        F.length(line) < 2 * MAX_WORDS, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(_PIECE), F.lit(0))))
+
 
+def _word_count(words: str | Column) -> Column:
+    return F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1
 
-def _words_from(words: str | Column, count: Column) -> Column:
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """``at, words, n, hash`` of every piece with a word; ``at`` is where, and sorts by age."""
+    lines = docs.select("doc_id", _text_key().alias("text_key"), F.posexplode(_lines("text")).alias("line", "pieces"))
+    pieces = lines.select("doc_id", "text_key", "line", F.posexplode("pieces").alias("piece", "words"))
+    words = F.btrim(F.lower("words"), F.lit(" \t\r"))
+    words = F.when(F.contains(words, F.lit("  ")), F.regexp_replace(words, " +", " ")).otherwise(words)
+    # The one-row generator keeps later filters from repeating the work on the text.
+    found = pieces.select(F.struct("doc_id", "text_key", "line", "piece").alias("at"),
+                          F.explode(F.array(words)).alias("words")).where("words <> ''")
+    return found.select("at", "words", _word_count(F.col("words")).alias("n"), F.xxhash64("words").alias("hash"))
+
+
+def _first_words(words: str | Column, count: Column) -> Column:
     """The first ``count`` words, or for a negative ``count`` the last."""
     return F.call_function("substring_index", words, F.lit(" "), count)
 
 
-def _half_keys(words: Column, n: Column) -> Column:
-    """Hashes of the first and last halves that a line can share with one an edit away."""
-    halves = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
-    return F.flatten(F.transform(halves, lambda h: F.array(
-        F.xxhash64(F.lit("first"), h, _words_from(words, h)),
-        F.xxhash64(F.lit("last"), h, _words_from(words, -h)))))
+def _halves() -> Column:
+    """The first and last halves that a line can share with one an edit away.
 
+    With each, its hash and the places of the words outside it.
+    """
+    def pair(size: Column) -> Column:
+        hashed = lambda side, count: F.xxhash64(F.lit(side), size, _first_words("words", count))
+        return F.array(F.struct(hashed("first", size).alias("half"), (size + 1).alias("low"), F.col("n").alias("high")),
+                       F.struct(hashed("last", -size).alias("half"), F.lit(1).alias("low"), (F.col("n") - size).alias("high")))
 
-def _without(words: str) -> Column:
+    odd, larger, smaller = F.col("n") % 2 == 1, F.floor(F.col("n") / 2).cast("int"), F.floor((F.col("n") - 1) / 2).cast("int")
+    return F.when(F.col("n") < MIN_WORDS, F.array()).when(odd, pair(larger)).otherwise(F.concat(pair(larger), pair(smaller)))
+
+
+def _without(words: str | Column, n: Column) -> Column:
     """The words without the one at place ``gap``, counted from 1."""
-    n = F.length(words) - F.length(F.replace(F.col(words), F.lit(" "))) + 1
-    before, after = _words_from(words, F.col("gap") - 1), _words_from(words, F.col("gap") - n)
+    before, after = _first_words(words, F.col("gap") - 1), _first_words(words, F.col("gap") - n)
     return F.concat_ws(" ", F.nullif(before, F.lit("")), F.nullif(after, F.lit("")))
 
 
-def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def _held(keys: DataFrame, name: str) -> DataFrame:
+    """``keys``, stored, and to be broadcast if they are few enough."""
+    table = stored(keys, name)
+    return F.broadcast(table) if table.count() <= BROADCAST_KEYS else table
+
+
+def _near_repeats(docs: DataFrame, index: DataFrame, firsts: DataFrame) -> DataFrame:
     """``hash`` of the distinct lines that are one word away from an earlier line."""
-    halves = (lines.where(F.col("n") >= MIN_WORDS)
-              .select("hash", F.explode(_half_keys(F.col("words"), F.col("n"))).alias("half")))
-    shared = (halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-              .where("low <> high").select("half"))
-    partnered = firsts.join(halves.join(shared, "half", "left_semi").select("hash").distinct(), "hash", "left_semi")
-    texts = lines.join(partnered.withColumnRenamed("hash", "own"),
-                       (F.col("hash") == F.col("own")) & F.col("at").eqNullSafe(F.col("first")))
-    texts = texts.select("hash", "first", "n", "words")
-
-    variants = (texts.withColumn("gap", F.explode(F.sequence(F.lit(1), "n")))
-                .select("hash", "first", "n", "gap", F.xxhash64(_without("words")).alias("key")))
-    # One word replaced: equal without the words at one place.
-    groups = (variants.groupBy("key", "gap")
-              .agg(F.min(F.struct("first", "hash")).alias("early"), F.min("hash").alias("low"), F.max("hash").alias("high"))
-              .where("low <> high").select("key", "gap", F.col("early.hash").alias("early")))
-    replaced = variants.join(groups, ["key", "gap"]).where("hash <> early").select(F.col("hash").alias("late"), "early", "gap")
+    shared = (index.select("hash", F.explode("halves").alias("half"))
+              .groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high"))
+    partnered = (_pieces(docs).select("at", "words", "n", "hash", F.inline(_halves()))
+                 .join(_held(shared.select("half"), "halves"), "half", "left_semi"))
+    variants = stored(partnered.withColumn("gap", F.explode(F.sequence("low", "high")))
+                      .select(F.xxhash64(_without("words", F.col("n"))).alias("key"), "gap", "hash", "n"), "variants")
+
+    # One word replaced: equal without the words at one place. All lines of such a group
+    # are one word apart, so each is compared with the earliest alone.
+    groups = variants.groupBy("key", "gap").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
+    replaced = variants.join(groups.select("key", "gap"), ["key", "gap"], "left_semi").distinct().join(firsts, "hash")
+    earliest = replaced.groupBy("key", "gap").agg(F.min(F.struct("first", "hash"))["hash"].alias("early"))
+    replaced = replaced.join(earliest, ["key", "gap"]).where("hash <> early").select(F.col("hash").alias("late"), "early", "gap")
     # One word more: without it, equal to a whole line. Either of the two may be the earlier.
-    whole = partnered.select(F.col("hash").alias("key"), F.col("first").alias("whole"))
-    longer = variants.where(F.col("n") > MIN_WORDS).join(whole, "key")
-    inserted = longer.select(F.when(F.col("whole") < F.col("first"), F.col("hash")).otherwise(F.col("key")).alias("late"),
-                             F.when(F.col("whole") < F.col("first"), F.col("key")).otherwise(F.col("hash")).alias("early"), "gap")
-
-    pairs = replaced.union(inserted).dropDuplicates(["late", "early"])
+    longer = (variants.where(F.col("n") > MIN_WORDS).join(firsts.select(F.col("hash").alias("key"), F.col("first").alias("whole")), "key")
+              .distinct().join(firsts, "hash"))
+    whole_first = F.col("whole") < F.col("first")
+    inserted = longer.select(F.when(whole_first, F.col("hash")).otherwise(F.col("key")).alias("late"),
+                             F.when(whole_first, F.col("key")).otherwise(F.col("hash")).alias("early"), "gap")
+
+    pairs = stored(replaced.union(inserted).dropDuplicates(["late", "early"]), "pairs")
+    wanted = pairs.select(F.explode(F.array("late", "early")).alias("hash")).distinct()
+    texts = _pieces(docs).join(_held(wanted, "wanted"), "hash", "left_semi").groupBy("hash").agg(F.min("words").alias("words"))
     late, early = (texts.select(F.col("hash").alias(side), F.col("words").alias(f"{side}_words")) for side in ("late", "early"))
-    compared = pairs.join(late, "late").join(early, "early")
-    shorter_late, shorter_early = _without("late_words"), _without("early_words")
-    return compared.where((shorter_late == shorter_early) | (shorter_late == F.col("early_words"))
-                          | (shorter_early == F.col("late_words"))).select(F.col("late").alias("hash")).distinct()
+    without = {side: _without(f"{side}_words", _word_count(F.col(f"{side}_words"))) for side in ("late", "early")}
+    return (pairs.join(late, "late").join(early, "early")
+            .where((without["late"] == without["early"]) | (without["late"] == F.col("early_words"))
+                   | (without["early"] == F.col("late_words"))).select(F.col("late").alias("hash")).distinct())
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, line``: the lines of ``docs(doc_id, text)`` that repeat an earlier one.
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, line, piece``: what in ``docs(doc_id, text)`` repeats earlier lines.
 
     ``line`` counts from 0 and includes blank lines, which never repeat anything. Null
     ids sort first. Rows that repeat a document, id and text, count as one document.
     """
-    lines = _lines(docs)
-    firsts = lines.groupBy("hash").agg(F.min("at").alias("first"))
-    near = _near_repeats(lines, firsts).select("hash", F.lit(True).alias("near"))
-    verdicts = firsts.join(near, "hash", "left")
-    return (lines.select("hash", "at").join(verdicts, "hash")
+    index = stored(_pieces(docs).select("at", "hash", F.transform(_halves(), lambda h: h["half"]).alias("halves")), "lines")
+    firsts = index.groupBy("hash").agg(F.min("at").alias("first"))
+    near = _near_repeats(docs, index, firsts).withColumn("near", F.lit(True))
+    return (index.select("hash", "at").join(firsts.join(near, "hash", "left"), "hash")
             .where(F.col("near").isNotNull() | ~F.col("at").eqNullSafe(F.col("first")))
             .select("at.*").distinct())
 
 
+def _removed_by_document(docs: DataFrame) -> DataFrame:
+    return (repeated_pieces(docs).groupBy(F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key"))
+            .agg(F.array_sort(F.collect_list(F.struct("line", "piece"))).alias("removed")))
+
+
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.col("text_key") == F.col("removed_key"))
+
+
 def line_report(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_lines, n_removed, removed`` for each row of ``docs``; ``removed`` lists lines."""
-    removed = _removed_by_document(docs)
-    counted = docs.select("doc_id", _text_key().alias("text_key"),
-                          F.coalesce(F.size(F.filter(_pieces("text"), lambda p: F.trim(p) != "")), F.lit(0)).alias("n_lines"))
-    lines = F.coalesce("removed", F.array().cast("array<int>"))
-    return counted.join(removed, _same_document(), "left").select(
-        "doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.size(lines).alias("n_removed"), lines.alias("removed"))
+    """``doc_id, n_lines, n_removed, removed`` for each row of ``docs(doc_id, text)``.
+
+    ``removed`` lists the lines, counted from 0, that repeat earlier ones in whole or, if
+    they are very long, in part. A null text has no lines.
+    """
+    lines = F.coalesce(F.array_distinct("removed.line"), F.array().cast("array<int>"))
+    counted = docs.select("doc_id", _text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"))
+    return (counted.join(_removed_by_document(docs), _same_document(), "left")
+            .select("doc_id", "n_lines", F.size(lines).alias("n_removed"), lines.alias("removed")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -123,18 +156,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document that loses every line goes; one that had no line to begin with stays.
     """
-    kept = F.array_join(F.filter(_pieces("row.text"), lambda piece, line: ~F.array_contains("removed", line)), "")
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept)
+    def kept(pieces: Column, line: Column) -> Column:
+        return F.array_join(F.filter(pieces, lambda _, piece: ~F.array_contains("removed", F.struct(line.alias("line"), piece.alias("piece")))), "")
+
+    lines = F.transform(_lines("row.text"), lambda pieces, line: F.struct(
+        kept(pieces, line).alias("text"), F.exists("removed", lambda r: r["line"] == line).alias("cut")))
+    text = F.array_join(F.transform(F.filter(lines, lambda x: ~(x["cut"] & (x["text"] == ""))), lambda x: x["text"]), "\n")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key"))
     return (rows.join(_removed_by_document(docs), _same_document(), "left")
-            .select("row", "removed", text.alias("kept")).where("removed IS NULL OR trim(kept) <> ''")
+            .select("row", "removed", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(text).alias("kept"))
+            .where("removed IS NULL OR trim(kept) <> ''")
             .select(*(F.col("kept").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))
-
-
-def _removed_by_document(docs: DataFrame) -> DataFrame:
-    return (repeated_lines(docs).groupBy(F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key"))
-            .agg(F.array_sort(F.collect_list("line")).alias("removed")))
-
-
-def _same_document() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.col("text_key") == F.col("removed_key"))
