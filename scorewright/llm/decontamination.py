@@ -12,20 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.llm.columns import once, text_key
+
 WINDOW = 10
 #: Windows up to this number are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: str | Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-
-
-def _text_key() -> Column:
-    return F.xxhash64("text", F.length("text"))
+    return F.array_remove(F.split(F.regexp_replace(text, BETWEEN_WORDS, " "), " "), "")
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def find_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    .withColumn("at", F.explode(F.sequence(F.lit(1), block)))
                    .select(_block_key(size, F.slice("words", F.col("at"), block)).alias("key")).distinct())
     sizes = F.array(*map(F.lit, sorted(by_size))) if by_size else F.array().cast("array<int>")
-    blocks = (docs.select("doc_id", _text_key().alias("text_key"), _words("text").alias("words"))
+    blocks = (docs.select("doc_id", "text", once(text_key()).alias("text_key"))
+              .select("doc_id", "text_key", once(_words("text")).alias("words"))
               .withColumn("size", F.explode(sizes))
               .withColumn("block", F.explode(F.when(
                   F.size("words") >= size, F.sequence(F.lit(0), F.floor(F.size("words") / block).cast("int") - 1)))))
@@ -94,12 +93,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda done: done["n"])
     hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"),
                        covered.alias("n_hit"), "items")
-    counted = docs.select("doc_id", _text_key().alias("text_key"),
-                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("n_words"))
+    counted = docs.select("doc_id", text_key().alias("text_key"),
+                          F.coalesce(F.size(_words("text")), F.lit(0)).alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return counted.join(hits, same, "left").select(
-        "doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        "doc_id", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), items.alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"))
 
@@ -107,6 +106,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no window of ``benchmark`` occurs, unchanged."""
     hits = find_hits(docs, benchmark).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
     return rows.join(hits, same, "left_anti").select("row.*")

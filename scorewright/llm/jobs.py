@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import decontamination, language_id, line_dedup, sharding
+from scorewright.llm import decontamination, language_id, line_dedup, ngram_join, sharding
 from scorewright.sources.tables import read_table
 
 
@@ -40,3 +40,8 @@ def place_in_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataF
     names = [f"shard-{i:04d}" for i in range(shards)]
     placed = sharding.assign_shards(read_table(spark, folder, "documents"), "doc_id", names)
     return placed.select("row.doc_id", "row.source", "row.n_chars", "slot", "shard")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near copies: 3-word shingles, a similarity of 0.9."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), 3, 90).drop("text_key")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.llm.columns import once, text_key
 from scorewright.llm.storage import stored
 
 MIN_WORDS = 5
@@ -27,10 +28,6 @@ BROADCAST_KEYS = 20_000_000
 _PIECE = rf"(?:[^ ]*+ ){{0,{MAX_WORDS - 1}}}+[^ ]*+ ?+"
 
 
-def _text_key() -> Column:
-    return F.xxhash64("text", F.length("text"))
-
-
 def _lines(text: str) -> Column:
     """The lines of a text, each as an array of its pieces."""
     return F.transform(F.split(text, "\n"), lambda line: F.when(
@@ -43,13 +40,13 @@ def _word_count(words: str | Column) -> Column:
 
 def _pieces(docs: DataFrame) -> DataFrame:
     """``at, words, n, hash`` of every piece with a word; ``at`` is where, and sorts by age."""
-    lines = docs.select("doc_id", _text_key().alias("text_key"), F.posexplode(_lines("text")).alias("line", "pieces"))
-    pieces = lines.select("doc_id", "text_key", "line", F.posexplode("pieces").alias("piece", "words"))
+    lines = (docs.select("doc_id", "text", once(text_key()).alias("text_key"))
+             .select("doc_id", "text_key", F.posexplode_outer(_lines("text")).alias("line", "pieces")))
+    pieces = lines.select("doc_id", "text_key", "line", F.posexplode_outer("pieces").alias("piece", "words"))
     words = F.btrim(F.lower("words"), F.lit(" \t\r"))
     words = F.when(F.contains(words, F.lit("  ")), F.regexp_replace(words, " +", " ")).otherwise(words)
-    # The one-row generator keeps later filters from repeating the work on the text.
     found = pieces.select(F.struct("doc_id", "text_key", "line", "piece").alias("at"),
-                          F.explode(F.array(words)).alias("words")).where("words <> ''")
+                          once(words).alias("words")).where("words <> ''")
     return found.select("at", "words", _word_count(F.col("words")).alias("n"), F.xxhash64("words").alias("hash"))
 
 
@@ -146,7 +143,7 @@ def line_report(docs: DataFrame) -> DataFrame:
     they are very long, in part. A null text has no lines.
     """
     lines = F.coalesce(F.array_distinct("removed.line"), F.array().cast("array<int>"))
-    counted = docs.select("doc_id", _text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"))
+    counted = docs.select("doc_id", text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"))
     return (counted.join(_removed_by_document(docs), _same_document(), "left")
             .select("doc_id", "n_lines", F.size(lines).alias("n_removed"), lines.alias("removed")))
 
@@ -162,7 +159,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.transform(_lines("row.text"), lambda pieces, line: F.struct(
         kept(pieces, line).alias("text"), F.exists("removed", lambda r: r["line"] == line).alias("cut")))
     text = F.array_join(F.transform(F.filter(lines, lambda x: ~(x["cut"] & (x["text"] == ""))), lambda x: x["text"]), "\n")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
     return (rows.join(_removed_by_document(docs), _same_document(), "left")
             .select("row", "removed", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(text).alias("kept"))
             .where("removed IS NULL OR trim(kept) <> ''")
