@@ -1,10 +1,11 @@
 """Near-duplicate documents: exact Jaccard joins of word n-gram sets in a prefix tree.
 
-Documents with the same set count once. Similar sets share one of their rarest n-grams
-(a prefix in an order that puts rare ones first), so sets that do are gathered in groups,
-and each group is joined by itself: its ordered sets form a tree, each set is carried down
-the tree with the overlap so far, and branches whose remaining length can't bring enough
-overlap are left out. The links found give the components.
+Documents with the same set count once. Similar sets differ in few n-grams, so when the
+n-grams are dealt by hash into more parts than they can differ in, one part is the same in
+both. Sets that share a part are gathered in groups, and each group is joined by itself:
+its ordered sets form a tree, each set is carried down the tree with the overlap so far,
+and branches whose remaining length can't bring enough overlap are left out. The links
+found give the components.
 """
 
 from __future__ import annotations
@@ -21,10 +22,6 @@ from scorewright.llm.components import connected_components
 from scorewright.llm.storage import stored
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes, word_hashes
 
-#: How often n-grams occur is counted by this many bits of their hashes. The counts only
-#: order the n-grams, so n-grams that share a count cost time but no links.
-COUNT_BITS = 20
-COUNT_SLICE = 4096
 #: Larger groups are joined part by part, every part with every other.
 GROUP_SETS = 4_000
 BROADCAST_ROWS = 5_000_000
@@ -45,10 +42,8 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 grams = np.sort(rolled[start:end - size + 1])
                 yield grams[np.r_[True, grams[1:] != grams[:-1]]]
             else:
-                whole = np.uint64(end - start)
-                for word in words[start:end]:
-                    whole = mixed(np.array([whole * np.uint64(31) + word], np.uint64))[0]
-                yield np.array([whole][:end - start], np.uint64)
+                few = words[start:end] * np.arange(3, 2 * (end - start) + 3, 2, dtype=np.uint64)
+                yield mixed(few.sum(keepdims=True) + np.uint64(end - start))[:end - start]
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -56,34 +51,29 @@ def _set_key(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mixed(grams * np.uint64(3) + np.uint64(7))).view(np.int64)) if len(grams) else 0
 
 
-def _count_ngrams(docs: DataFrame, size: int) -> np.ndarray:
-    """In how many documents the n-grams of each hash range occur, over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            for grams in ngram_sets(batch["text"], size):
-                np.add.at(total, grams >> np.uint64(64 - COUNT_BITS), 1)
-        slices = total.reshape(-1, COUNT_SLICE)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(slices)), pa.int32()),
-                                          "counts": pa.array([s.tobytes() for s in slices], pa.binary())})
-
-    def add(group: pa.Table) -> pa.Table:
-        total = np.zeros(COUNT_SLICE, np.int64)
-        for counts in group["counts"]:
-            total += np.frombuffer(counts.as_buffer(), np.int64)
-        return pa.table({"slice": group["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "slice int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).toArrow()
-    total = np.zeros((1 << COUNT_BITS) // COUNT_SLICE * COUNT_SLICE, np.int64).reshape(-1, COUNT_SLICE)
-    for row, counts in zip(summed["slice"].to_pylist(), summed["counts"]):
-        total[row] = np.frombuffer(counts.as_buffer(), np.int64)
-    return total.ravel()
+def _part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a set; similar sets have one in common.
 
-
-def _rare_first(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The set in the common order; ties in the counts go by hash."""
-    return grams[np.argsort(counts[grams >> np.uint64(64 - COUNT_BITS)], kind="stable")]
+    How many parts there are depends on a class of sizes. Sizes of similar sets are in the
+    same class or in neighbouring ones, so each set has parts for its own class and the next.
+    A part without n-grams says nothing; it counts only for the rare set that has so few
+    other parts that all of them might differ.
+    """
+    step = np.log(100.1 / percent)
+    own = int(np.log(len(grams)) / step)
+    keys = []
+    for level in (own, own + 1):
+        differing = int((100 - percent) / (100 + percent) * 2 * np.exp((level + 1) * step))
+        parts = differing + 2 + differing // 10
+        part = (grams >> np.uint64(20)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        used, starts = np.unique(part[order], return_index=True)
+        content = np.bitwise_xor.reduceat(mixed(grams[order] + np.uint64(level)), starts)
+        keys.append(mixed(content * np.uint64(5) + used))
+        if len(used) <= differing:
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), used)
+            keys.append(mixed(empty * np.uint64(1 << 20) + np.uint64(level)))
+    return np.concatenate(keys)
 
 
 class _Tree:
@@ -174,27 +164,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     null text, the set is empty and linked with nothing. Null ids are never a component's id
     unless it has no other.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(_count_ngrams(docs, size))
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, rare = [], [], []
+            keys, sizes, parts = [], [], []
             for grams in ngram_sets(batch["text"], size):
-                n = len(grams)
                 keys.append(_set_key(grams))
-                sizes.append(n)
-                rare.append(_rare_first(grams, counts.value)[:n - -(-percent * n // 100) + 1].view(np.int64))
+                sizes.append(len(grams))
+                parts.append((_part_keys(grams, percent) if len(grams) else grams).view(np.int64))
+            ends = np.cumsum([0, *map(len, parts)])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "text_key", "key", "n_shingles", "rare"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *parts]))],
+                ["doc_id", "text_key", "key", "n_shingles", "parts"])
 
     keyed = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text").mapInArrow(
-        prefixes, "doc_id long, text_key long, key long, n_shingles long, rare array<long>"), "sets")
+        describe, "doc_id long, text_key long, key long, n_shingles long, parts array<long>"), "sets")
     full = keyed.where("n_shingles > 0")
-    grams = full.select("key", F.explode("rare").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
-    groups = connected_components(grams.join(shared, "gram").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    parts = full.select("key", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
+    groups = connected_components(parts.join(shared, "part").select(F.col("key").alias("a"), F.col("least").alias("b")))
 
     # One document for each set, dealt to the parts of its group that it is compared in.
     chosen = (full.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
@@ -213,7 +201,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     def join_group(group: pa.Table) -> pa.Table:
         sets = [s for chunk in group["text"].chunks for s in ngram_sets(chunk, size)]
         keys = [_set_key(s) for s in sets]
-        links = join_sets([_rare_first(s, counts.value) for s in sets], percent)
+        links = join_sets(sets, percent)
         return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()),
                          "b": pa.array([keys[j] for _, j in links], pa.int64())})
 
