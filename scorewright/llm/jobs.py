@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import decontamination, language_id, line_dedup, ngram_join, sharding
+from scorewright.llm import decontamination, language_id, line_dedup, neighbours, ngram_join, pieces, sharding, token_counts
 from scorewright.sources.tables import read_table
 
 
@@ -45,3 +45,19 @@ def place_in_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataF
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies: 3-word shingles, a similarity of 0.9."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"), 3, 90).drop("text_key")
+
+
+def sample_piece_encodings(spark: SparkSession, folder: str, samples: int = 2) -> DataFrame:
+    """Different sampled encodings of every document, drawn without replacement."""
+    return pieces.encode(read_table(spark, folder, "documents"), pieces.load_vocabulary(), samples)
+
+
+def count_line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of the source name and of every line of every document."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), token_counts.load_ranks(), ["source", "text"])
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))

@@ -25,11 +25,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def row_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows of about BLOCK_BYTES bytes; a longer text is a run of its own."""
+def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of rows of about ``size`` bytes; a longer text is a run of its own."""
     low = 0
     while low < len(offsets) - 1:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BLOCK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         yield low, high
         low = high
 
