@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import decontamination, language_id, line_dedup, neighbours, ngram_join, pieces, sharding, token_counts
+from scorewright.llm import (
+    decontamination, language_id, line_dedup, neighbours, ngram_join, pieces, repeated_text, sharding, token_counts,
+)
 from scorewright.sources.tables import read_table
 
 
@@ -61,3 +63,9 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without passages of 200 bytes that occur twice."""
+    found = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
