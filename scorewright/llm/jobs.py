@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm import (
-    decontamination, language_id, line_dedup, neighbours, ngram_join, pieces, repeated_text, sharding, token_counts,
+    decontamination, language_id, line_dedup, neighbours, ngram_join, pieces, pitman_yor, repeated_text,
+    sharding, token_counts,
 )
 from scorewright.sources.tables import read_table
 
@@ -69,3 +70,10 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left without passages of 200 bytes that occur twice."""
     found = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document, learned from six folds of seven."""
+    scored = pitman_yor.score_texts(read_table(spark, folder, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")
