@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 # A bureau month is 30.5 days when counting how old a reporting period is.
 DAYS_PER_BUREAU_MONTH = 30.5
 
-YEAR_PATTERN = r"^[0-9]{4}$"
-MONTH_PATTERN = r"^(0?[1-9]|1[0-2])$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
+MONTH_PATTERN = r"^(0?[1-9]|1[0-2])\z"
 # Local date-time, 'T' or space between date and time, optional fraction and offset.
 LOCAL_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
-EIGHT_DIGITS = r"^[0-9]{8}$"
+EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def derived_key(customer_id, as_of):
-    """customer_id + '_' + as_of as yyyyMMddHHmmss; null without an as-of time."""
-    return F.concat(customer_id, F.lit("_"), F.date_format(as_of, "yyyyMMddHHmmss"))
+    """customer_id + '_' + as_of as yyyyMMddHHmmss; null without an as-of time.
+
+    The time is read as written, so the session's time zone plays no part.
+    """
+    return F.concat(customer_id, F.lit("_"), F.regexp_replace(F.substring(as_of.cast("string"), 1, 19), "[^0-9]", ""))
 
 
 def application_key(applications: DataFrame) -> DataFrame:

@@ -88,11 +88,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``valid`` means the payload is a JSON object.  A field of an unexpected
     type inside a valid object only nulls that field.
     """
+    # One-row generators: without them, Spark parses the payload again in every filter.
     doc = F.from_json(F.col("payload"), ENVELOPE_SCHEMA)
-    out = requests.withColumn("doc", doc)
+    out = requests.withColumn("doc", F.explode_outer(F.array(doc)))
     d = F.col("doc")
     valid = (d.isNotNull()
-             & (d["_corrupt_record"].isNull() | F.json_object_keys("payload").isNotNull()))
+             & (d["_corrupt_record"].isNull() | F.json_object_keys("payload").isNotNull())
+             # As the only element of a list, so nothing follows the object.
+             & (F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")) == 1))
     ci = d["pcb_info"]["pcb_output"]["CI_Req_Output"]
     text = ci[HISTORY_KEY]
     trimmed = F.ltrim(text)
@@ -106,7 +109,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     reason = (F.when(F.col("payload").isNull(), "null_payload")
               .when(~F.col("valid"), "bad_json")
               .when(F.col("history") == "list", "history_list"))
-    return (out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    out = (out.withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumns({
                 "customer_id": F.when(F.col("valid"), d["contract_info"]["customer_id"]),
                 "disbursed_time": F.when(F.col("valid"), d["contract_info"]["disbursed_time"]),
@@ -114,6 +117,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             })
             .withColumn("history", kind)
             .withColumn("reason", reason))
+    parsed = [c for c in out.columns if c not in requests.columns]
+    return out.select(*requests.columns, F.inline(F.array(F.struct(*parsed))))
 
 
 def read_reports(requests: DataFrame) -> DataFrame:

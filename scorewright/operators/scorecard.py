@@ -21,7 +21,7 @@ from scorewright.features_spec import FEATURES, SCORE_FACTOR, SCORE_OFFSET
 from scorewright.functions.numbers import round_half_even
 
 INTERCEPT = "const"
-# Upper bound on scorecard rows brought to the driver.
+# Upper bound on the rows of the required features that are brought to the driver.
 MAX_SCORECARD_ROWS = 10_000
 
 
@@ -76,9 +76,12 @@ def read_scorecard(bins: DataFrame, coefficients: DataFrame,
     single missing-value row or bins, when the intercept is absent, or when a
     feature's bins overlap or leave gaps.  Extra features are ignored.
     """
-    coef_rows = _bounded_rows(coefficients.select("feature", "beta"), "scorecard_coefficients")
-    bin_rows = _bounded_rows(bins.select("feature", "lower", "upper", "woe", "is_missing"),
-                             "scorecard_bins")
+    coef_rows = _bounded_rows(
+        coefficients.where(F.col("feature").isin(*features, INTERCEPT)).select("feature", "beta"),
+        "scorecard_coefficients")
+    bin_rows = _bounded_rows(
+        bins.where(F.col("feature").isin(*features))
+        .select("feature", "lower", "upper", "woe", "is_missing"), "scorecard_bins")
     betas: dict[str, list[float]] = {}
     for r in coef_rows:
         betas.setdefault(r["feature"], []).append(r["beta"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,8 @@ def measure_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
         tables.CONTRACTS: (tables.contracts(spark, folder), CONTRACT_MEASURES),
         tables.PROFILES: (tables.profiles(spark, folder), PROFILE_MEASURES),
     })
-    return write_and_read(spark, report.coalesce(1), job_folder(spark, "measure_quality_report"))
+    return write_and_read(spark, report.coalesce(1), job_folder(
+        spark, "measure_quality_report", source=folder))
 
 # ------------------------------------------------------------ monthly history
 
@@ -116,30 +119,41 @@ def join_instalment_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     return joins.join_instalment_payments(*_typed_pair(spark, folder))
 
 
-def _monthly(spark: SparkSession, folder: str, with_age: bool = False) -> DataFrame:
+def _inputs_of(spark: SparkSession, folder: str, family: str | None) -> BureauInputs:
+    """The bureau tables, their contracts and months cut to one family if it is given."""
     inputs = bureau_inputs(spark, folder)
+    if family is None:
+        return inputs
+    own = F.col("family") == family
+    return dataclasses.replace(inputs, contracts=inputs.contracts.where(own),
+                               profiles=inputs.profiles.where(own))
+
+
+def _monthly(spark: SparkSession, folder: str, with_age: bool = False,
+             family: str | None = None) -> DataFrame:
+    inputs = _inputs_of(spark, folder, family)
     apps = inputs.applications if with_age else None
     return monthly.monthly_measures(inputs.profiles, inputs.contracts, apps)
 
 
 def card_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.card_monthly(_monthly(spark, folder))
+    return monthly.card_monthly(_monthly(spark, folder, family=monthly.CARD))
 
 
 def card_utilization_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.card_utilization(_monthly(spark, folder))
+    return monthly.card_utilization(_monthly(spark, folder, family=monthly.CARD))
 
 
 def overdraft_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.overdraft_monthly(_monthly(spark, folder))
+    return monthly.overdraft_monthly(_monthly(spark, folder, family=monthly.NON_INSTALMENT))
 
 
 def overdraft_utilization_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.overdraft_utilization(_monthly(spark, folder))
+    return monthly.overdraft_utilization(_monthly(spark, folder, family=monthly.NON_INSTALMENT))
 
 
 def instalment_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.instalment_monthly(_monthly(spark, folder))
+    return monthly.instalment_monthly(_monthly(spark, folder, family=monthly.INSTALMENT))
 
 
 def status_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +166,7 @@ def monthly_panel_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookback_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Card utilisation over the 3, 6 and 9 month windows, six statistics each."""
-    rows = _monthly(spark, folder, with_age=True)
+    rows = _monthly(spark, folder, with_age=True, family=monthly.CARD)
     return lookback_stats_op(rows, "cc_os_rate", present=F.col("card_rows") > 0)
 
 # -------------------------------------------------------------------- features
@@ -162,10 +176,11 @@ def _with_applications(inputs: BureauInputs, part: DataFrame, column: str) -> Da
     return (inputs.applications.select(KEY).join(part, KEY, "left").select(KEY, column))
 
 
-def _lookback_feature(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    inputs = bureau_inputs(spark, folder)
+def _lookback_feature(spark: SparkSession, folder: str, column: str, family: str,
+                      max_age: int = 25) -> DataFrame:
+    inputs = _inputs_of(spark, folder, family)
     rows = monthly.monthly_measures(inputs.profiles, inputs.contracts, inputs.applications,
-                                    max_age=25)
+                                    max_age=max_age)
     return _with_applications(inputs, lookback_features(rows), column)
 
 
@@ -189,27 +204,27 @@ def pct_rm_term_lv_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cc_os_rate_max_l25m_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _lookback_feature(spark, folder, "cc_os_rate_max_l25m")
+    return _lookback_feature(spark, folder, "cc_os_rate_max_l25m", monthly.CARD)
 
 
 def cc_os_rate_avg_l25m_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _lookback_feature(spark, folder, "cc_os_rate_avg_l25m")
+    return _lookback_feature(spark, folder, "cc_os_rate_avg_l25m", monthly.CARD)
 
 
 def od_utl_rate_max_l25m_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _lookback_feature(spark, folder, "od_utl_rate_max_l25m")
+    return _lookback_feature(spark, folder, "od_utl_rate_max_l25m", monthly.NON_INSTALMENT)
 
 
 def consumerl_mth_pmt_sum_l25m_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _lookback_feature(spark, folder, "consumerL_mth_pmt_sum_l25m")
+    return _lookback_feature(spark, folder, "consumerL_mth_pmt_sum_l25m", monthly.INSTALMENT)
 
 
 def cashl_mth_pmt_sum_l4m_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _lookback_feature(spark, folder, "cashL_mth_pmt_sum_l4m")
+    return _lookback_feature(spark, folder, "cashL_mth_pmt_sum_l4m", monthly.INSTALMENT, 4)
 
 
 def in_ln_grp_max_l4m_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _lookback_feature(spark, folder, "in_ln_grp_max_l4m")
+    return _lookback_feature(spark, folder, "in_ln_grp_max_l4m", monthly.INSTALMENT, 4)
 
 
 def features_of(inputs: BureauInputs) -> DataFrame:
@@ -226,7 +241,7 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def build_feature_table_job(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
     """Writes the feature table (replacing any earlier run) and returns it."""
-    path = job_folder(spark, "feature_table", output)
+    path = job_folder(spark, "feature_table", output, folder)
     return write_and_read(spark, feature_table(spark, folder), path, sort_key=KEY)
 
 # --------------------------------------------------------------------- scoring
@@ -272,14 +287,14 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
 def score_extract_batch_job(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
     """Validates the scorecard, scores every application, replaces the response table."""
-    path = job_folder(spark, "extract_responses", output)
+    path = job_folder(spark, "extract_responses", output, folder)
     return write_and_read(spark, score_applications(spark, folder), path, sort_key=KEY)
 
 
 def score_response_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes one JSON object per application to the response folder and returns the rows."""
     responses = score_applications(spark, folder)
-    path = job_folder(spark, "responses_json", output)
+    path = job_folder(spark, "responses_json", output, folder)
     write_json_lines(responses, path)
     return spark.read.schema(responses.schema).json(path)
 

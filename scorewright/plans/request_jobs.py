@@ -86,7 +86,7 @@ def extract_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_requests_job(spark: SparkSession, folder: str,
                                 output: str | None = None) -> DataFrame:
     """Writes the requests that cannot be scored (payload included) and returns them."""
-    path = job_folder(spark, "request_quarantine", output)
+    path = job_folder(spark, "request_quarantine", output, folder)
     written = write_and_read(spark, request_tables(spark, folder).quarantine, path, sort_key=KEY)
     return written.select("request_id", "received_at", "reason")
 
@@ -117,7 +117,7 @@ def score_request_batch_job(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
     """Validates the scorecard, quarantines invalid requests, writes one response per request."""
     card = load_scorecard(spark, folder)
-    root = job_folder(spark, "request_scoring", output)
+    root = job_folder(spark, "request_scoring", output, folder)
     first = req.first_copies(tables.requests(spark, folder))
     with reused(first), reused_tables(req.unnest(first)) as t:
         write_and_read(spark, t.quarantine, os.path.join(root, "quarantine"), sort_key=KEY)
@@ -151,7 +151,7 @@ def ingest_counts(written: dict) -> DataFrame:
 def ingest_requests_to_tables_job(spark: SparkSession, folder: str,
                                   output: str | None = None) -> DataFrame:
     """Unnests requests into application, summary, contract and profile tables."""
-    root = job_folder(spark, "request_tables", output)
+    root = job_folder(spark, "request_tables", output, folder)
     first = req.first_copies(tables.requests(spark, folder))
     with reused(first):
         written = write_request_tables(spark, req.unnest(first), root)

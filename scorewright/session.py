@@ -8,12 +8,14 @@ aggregate and the final join, so each base table is shuffled exactly once.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
-# Session settings the plans are tuned for.  None of them changes a result.
+# Session settings the plans are tuned for.  The time zone decides how zoned times
+# are read; the others change no result.
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed ones.
     "spark.sql.adaptive.enabled": "true",
@@ -51,16 +53,22 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = context.getCheckpointDir()
     if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="scorewright-"))
         folder = context.getCheckpointDir()
     return folder
 
 
-def job_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
+def job_folder(spark: SparkSession, name: str, root: str | None = None, source: str = "") -> str:
     """A per-job output folder, stable across reruns, that the library owns.
 
-    It lies under ``root`` when given, else under the shared folder.  Jobs
+    It lies under ``root`` when given, else under the shared folder, where jobs
+    over different ``source`` folders have different output.  Jobs
     replace only the contents of such folders, never ``root`` itself.
     """
-    return os.path.join(root or shared_folder(spark), "scorewright", name)
+    if root:
+        return os.path.join(root, "scorewright", name)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:16]
+    return os.path.join(shared_folder(spark), "scorewright", f"{name}-{digest}")
 

@@ -21,7 +21,6 @@ two stacked aggregates of the feature plan run inside each micro-batch.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -54,17 +53,14 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-# Above this many request ids a micro-batch is not broadcast for the seen check.
-BROADCAST_IDS_LIMIT = 2_000_000
-
 
 def read_request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming frame of the request files in ``folder`` that match ``file_glob``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
+    """Streaming frame of what matches ``file_glob`` in ``folder``: files, or folders of part files."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, file_glob))
 
 
 def _batch_path(output: str, table: str, batch_id: int) -> str:
@@ -75,7 +71,9 @@ def read_batches(spark: SparkSession, output: str, table: str, empty: DataFrame)
     """All micro-batch partitions of one output table, without the batch column."""
     try:
         df = spark.read.parquet(os.path.join(output, table))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     return df.drop(BATCH).select(*empty.columns)
 
@@ -84,7 +82,9 @@ def _seen_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
     empty = spark.createDataFrame([], T.StructType([T.StructField(KEY, T.LongType())]))
     try:
         seen = spark.read.parquet(os.path.join(output, SEEN))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     return seen.where(F.col(BATCH) < batch_id).select(KEY)
 
@@ -93,11 +93,7 @@ def _new_first_copies(batch: DataFrame, batch_id: int, output: str) -> DataFrame
     """The earliest copy of each request of the batch not handled by an earlier batch."""
     spark = batch.sparkSession
     first = req.first_copies(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    ids = first.select(KEY)
-    # The batch's ids are broadcast to probe the seen log only below a checked size.
-    small = ids.count() <= BROADCAST_IDS_LIMIT
-    probe = F.broadcast(ids) if small else ids
-    handled = _seen_before(spark, output, batch_id).join(probe, KEY, "left_semi")
+    handled = _seen_before(spark, output, batch_id).join(first.select(KEY), KEY, "left_semi")
     fresh = first.join(handled, KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     fresh.count()
     first.unpersist()
@@ -173,8 +169,7 @@ def ingested_tables(spark: SparkSession, output: str) -> dict:
 
 
 def _stream_folder(spark: SparkSession, name: str, source: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return job_folder(spark, f"{name}-{digest}")
+    return job_folder(spark, name, source=source)
 
 
 def score_request_stream_job(spark: SparkSession, folder: str,

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.functions import month_age, parse_day_month_year, profile_period, read_number
+from scorewright.functions.dates import parse_local_datetime
 from scorewright.functions.numbers import round_half_even
+from scorewright.operators import requests as req
 from scorewright.operators import scorecard as sc
 from scorewright.operators.applications import application_key
 from scorewright.operators.contracts import mask_stale_contracts
 from scorewright.operators.features import feature_frame
 from scorewright.operators.measures import cast_profile_measures, typed_contracts
 from scorewright.operators.summaries import typed_summary_items
+from scorewright.sources import tables
+from tests.conftest import data_dir
 from tests.golden import BINS_SCHEMA, COEFFICIENTS_SCHEMA, scorecard_rows
 
 AS_OF = dt.datetime(2025, 3, 15, 10, 0)
@@ -230,3 +234,34 @@ def test_scorecard_validation(spark):
                                     & F.col("is_missing"))), c)
     extra = spark.createDataFrame([("other", None, None, 1.0, True)], BINS_SCHEMA)
     assert sc.read_scorecard(b.unionByName(extra), c) == card
+
+
+def test_line_breaks_at_the_end_are_not_dates(spark):
+    rows = [("2024", "3\n", "2024-03-01 10:00:00\n"), ("2024\n", "3", "2024-03-01 10:00:00 x")]
+    df = spark.createDataFrame(rows, "year string, month string, time string")
+    found = df.select(profile_period("year", "month"), parse_local_datetime("time")).collect()
+    assert {tuple(r) for r in found} == {(None, None)}
+
+
+def test_text_after_the_json_object_is_invalid(spark):
+    good = '{"contract_info": {"customer_id": "1"}}'
+    rows = [(i, p) for i, p in enumerate([good, f" {good} \n", f"{good} xyz", f"{good},{good}", "[1]", None])]
+    df = spark.createDataFrame(rows, "request_id long, payload string")
+    assert [r.valid for r in req.parse_requests(df).orderBy("request_id").collect()] == [True, True] + [False] * 4
+
+
+def test_unrelated_scorecard_rows_are_ignored(spark):
+    folder = data_dir("sf0.001")
+    bins, coefficients = tables.scorecard_bins(spark, folder), tables.scorecard_coefficients(spark, folder)
+    more = spark.range(10_001).selectExpr("concat('other', id) AS feature", "1.0D AS beta")
+    assert sc.read_scorecard(bins, coefficients.union(more)) == sc.read_scorecard(bins, coefficients)
+
+
+def test_application_keys_do_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        apps = spark.sql("SELECT 1L application_id, '7' customer_id, TIMESTAMP_NTZ'2024-03-31 02:30:00' as_of")
+        assert application_key(apps).first().derived_key == "7_20240331023000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

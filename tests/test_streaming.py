@@ -102,3 +102,14 @@ def test_ingest_stream_equals_batch(spark):
     assert tables["applications"].where(F.col("as_of").isNull()).count() \
         == request_jobs.extract_applications_job(spark, data_dir("sf0.01")) \
         .where(F.col("as_of").isNull()).count()
+
+
+def test_registered_stream_reads_a_folder_of_part_files(spark, tmp_path):
+    for name in ("scorecard_bins", "scorecard_coefficients"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    requests = spark.read.parquet(os.path.join(data_dir("sf0.001"), "credit_requests.parquet"))
+    requests.repartition(3).write.parquet(str(tmp_path / "credit_requests.parquet"))
+    batch = request_jobs.score_request_batch_job(spark, str(tmp_path)).drop("received_at")
+    stream = rs.score_request_stream_job(spark, str(tmp_path)).drop("received_at")
+    assert batch.count() > 0
+    assert_same_rows([tuple(r) for r in stream.select(*batch.columns).collect()], [tuple(r) for r in batch.collect()])
