@@ -22,7 +22,7 @@ from scorewright.llm.text_arrays import mixed, powers, row_blocks, text_bytes
 
 ANCHOR_BYTES = 32
 #: Strings gathered in one task, on average.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 5_000
 BROADCAST_ANCHORS = 5_000_000
 _PLACE_BITS = np.uint64(28)
 
@@ -91,11 +91,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     shared = stored(keyed.select("text").mapInArrow(runs(False), "anchor long").groupBy("anchor").count()
-                    .where("count > 1").select("anchor"), "anchors")
-    n = shared.count()
+                    .where("count > 1"), "anchors")
+    n, places = shared.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    shared = shared.select("anchor")
     strings = keyed.mapInArrow(runs(True), "doc_id long, text_key long, anchor long, start long, bytes binary")
     strings = strings.join(F.broadcast(shared) if n <= BROADCAST_ANCHORS else shared, "anchor", "left_semi")
-    groups = max(16, 4 * n // GROUP_ROWS)
+    groups = max(16, places // GROUP_ROWS)
 
     def compare(group: pa.Table) -> pa.Table:
         texts = group["bytes"].combine_chunks()
