@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.columns import text_key
 from scorewright.llm.storage import stored
-from scorewright.llm.text_arrays import mixed, powers, row_blocks, text_bytes
+from scorewright.llm.text_arrays import BLOCK_BYTES, mixed, powers, row_blocks, text_bytes
 
 ANCHOR_BYTES = 32
 #: Strings gathered in one task, on average.
@@ -28,10 +28,18 @@ _PLACE_BITS = np.uint64(28)
 
 
 def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` bytes from each start."""
-    up, down = powers(1 << max(20, int(len(data)).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])])
-    return mixed((sums[starts + length] - sums[starts]) * down[starts])
+    """The hash of the ``length`` bytes from each of the ascending starts."""
+    hashes, low = np.zeros(len(starts), np.uint64), 0
+    up, down = powers(2 * BLOCK_BYTES)
+    while low < len(starts):
+        first = starts[low]
+        high = int(np.searchsorted(starts, first + BLOCK_BYTES))
+        part = data[first:starts[high - 1] + length].astype(np.uint64) + np.uint64(1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * up[:len(part)])])
+        places = starts[low:high] - first
+        hashes[low:high] = mixed((sums[places + length] - sums[places]) * down[places])
+        low = high
+    return hashes
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
