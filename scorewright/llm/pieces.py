@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes
 
 #: Texts of about so many bytes share their words' lattices.
-BLOCK_BYTES = 300_000
+BLOCK_BYTES = 1_000_000
 #: A longer run without a space counts as several words.
 MAX_WORD = 32
 SPACE = "▁"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -84,23 +86,21 @@ def _rolled(codes: np.ndarray, back: int) -> np.ndarray:
 
 
 def _words(text: str) -> list[str]:
-    """The text with a space before it, cut before each run of spaces and into MAX_WORD."""
-    words: list[str] = []
-    for part in (SPACE + text.replace(" ", SPACE)).split(SPACE)[1:]:
-        words.append(SPACE + part)
+    """The text with a space before it, cut before each space and into MAX_WORD."""
+    words = [SPACE + part for part in text.replace(" ", SPACE).split(SPACE)]
+    if max(map(len, words)) <= MAX_WORD:
+        return words
     return [w[i:i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
 
 
-class Random:
-    """Numbers in (0, 1) that a key determines."""
+def _seeds(key: np.ndarray | np.uint64, places: np.ndarray) -> np.ndarray:
+    """A seed for each place, all determined by the key."""
+    return mixed(key + (places.astype(np.uint64) + np.uint64(1)) * _STEP)
 
-    def __init__(self, key: int):
-        self.key, self.used = np.uint64(key % 2**64), 0
 
-    def take(self, n: int) -> np.ndarray:
-        steps = np.arange(self.used, self.used + n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.used += n
-        return ((mixed(mixed(steps) + self.key) >> np.uint64(11)).astype(float) + 0.5) / 2**53
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    """A number in (0, 1) for each seed."""
+    return ((mixed(seeds) >> np.uint64(11)).astype(float) + 0.5) / 2**53
 
 
 @dataclass(frozen=True)
@@ -114,6 +114,14 @@ class Encoding:
     def word(self, at: int) -> bytes:
         return self.ids[self.begins[at]:self.begins[at + 1]].tobytes()
 
+    def part(self, low: int, high: int) -> Encoding:
+        begins = self.begins[low:high + 1]
+        return Encoding(self.ids[begins[0]:begins[-1]], begins - begins[0], self.logs[low:high])
+
+    def then(self, other: Encoding) -> Encoding:
+        return Encoding(np.concatenate([self.ids, other.ids]), np.concatenate([self.begins, other.begins[1:] + self.begins[-1]]),
+                        np.concatenate([self.logs, other.logs]))
+
 
 class Lattices:
     """The lattices of different words, as arrays over all their characters.
@@ -135,6 +143,10 @@ class Lattices:
             fits = np.flatnonzero(place >= length - 1)
             hashed[fits] += _rolled(codes[fits - length + 1], length - 1)
             if len(known):
+                # Most strings are no piece; a look at some bits of their hashes tells.
+                used = np.zeros(1 << 18, bool)
+                used[known >> np.uint64(46)] = True
+                fits = fits[used[hashed[fits] >> np.uint64(46)]]
                 at = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
                 found = known[at] == hashed[fits]
                 self.ids[fits[found], length - 1] = ids[at[found]]
@@ -143,29 +155,33 @@ class Lattices:
         self.ids[alone, 0] = -1 - codes[alone].astype(np.int32)
         self.shares[alone, 0] = vocabulary.weights[vocabulary.byte_ids[0]] * (1 + np.searchsorted([0x80, 0x800, 0x10000], codes[alone], "right"))
 
+        self.cumulated = np.ones((len(codes), longest), np.float32)
         total, order = np.zeros(len(codes)), np.argsort(place, kind="stable")
         for step, ends in enumerate(np.split(order, np.cumsum(np.bincount(place))[:-1])):
-            logs = self.shares[ends].astype(float)
+            width = min(step + 1, longest)
+            logs = self.shares[ends, :width].astype(float)
             for length in range(1, min(step, longest) + 1):
                 logs[:, length - 1] += total[ends - length]
-            total[ends] = np.logaddexp.reduce(logs, axis=1)
-            self.shares[ends] = logs - total[ends, None]
-        self.cumulated = np.cumsum(np.exp(self.shares), axis=1)
+            top = logs.max(axis=1)
+            cumulated = np.cumsum(np.exp((logs - top[:, None]).astype(np.float32)), axis=1)
+            total[ends] = top + np.log(cumulated[:, -1])
+            self.shares[ends, :width] = logs - total[ends, None]
+            self.cumulated[ends, :width] = cumulated / cumulated[:, -1:]
         self.last = longest - 1 - np.argmax(np.isfinite(self.shares[:, ::-1]), axis=1)
 
-    def draw(self, words: np.ndarray, random: Random) -> Encoding:
-        """A random encoding of each of the words, given by number."""
+    def draw(self, words: np.ndarray, seeds: np.ndarray) -> Encoding:
+        """A random encoding of each of the words, given by number, each from its own seed."""
         logs, counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
         first, open_ones, ends, steps = self.first[words], np.arange(len(words)), self.first[words] + self.sizes[words] - 1, []
         while len(open_ones):
-            drawn = (self.cumulated[ends] < random.take(len(ends))[:, None]).sum(axis=1)
+            drawn = (self.cumulated[ends] < _uniform(seeds)[:, None]).sum(axis=1)
             drawn = np.minimum(drawn, self.last[ends])
             steps.append((open_ones, self.ids[ends, drawn]))
             logs[open_ones] += self.shares[ends, drawn]
             counts[open_ones] += 1
             ends = ends - drawn - 1
             going = ends >= first[open_ones]
-            open_ones, ends = open_ones[going], ends[going]
+            open_ones, ends, seeds = open_ones[going], ends[going], seeds[going] + _STEP
         begins = np.concatenate([[0], np.cumsum(counts)])
         ids = np.zeros(begins[-1], np.int32)
         for step, (which, chosen) in enumerate(steps):
@@ -173,49 +189,69 @@ class Lattices:
         return Encoding(ids, begins, logs)
 
 
-def _drawn_after(lattices: Lattices, words: np.ndarray, base: Encoding, at: int, taken: dict[bytes, float], random: Random) -> Encoding:
-    """An encoding like ``base`` up to word ``at``, where it is none of ``taken``, and free from there."""
-    rest = lattices.draw(words[at:], random)
-    while rest.word(0) in taken:
-        several = lattices.draw(np.repeat(words[at], 64), random)
-        k = next((k for k in range(64) if several.word(k) not in taken), 0)
-        again = several.ids[several.begins[k]:several.begins[k + 1]]
-        rest = Encoding(np.concatenate([again, rest.ids[rest.begins[1]:]]),
-                        np.concatenate([[0], rest.begins[1:] - rest.begins[1] + len(again)]),
-                        np.concatenate([several.logs[k:k + 1], rest.logs[1:]]))
-    return Encoding(np.concatenate([base.ids[:base.begins[at]], rest.ids]),
-                    np.concatenate([base.begins[:at], rest.begins + base.begins[at]]), np.concatenate([base.logs[:at], rest.logs]))
+@dataclass(frozen=True, order=True)
+class Branch:
+    """Encodings that follow ``base`` up to word ``at`` and have none of ``taken`` there."""
+
+    negative: float  # their greatest perturbed log-probability, negated
+    base: Encoding = field(compare=False)
+    at: int = field(compare=False)
+    taken: dict[bytes, float] = field(compare=False)
+
+
+def _untaken(lattices: Lattices, branch: Branch, words: np.ndarray, rest: Encoding, seed: np.uint64) -> Encoding:
+    """``rest`` with its first word drawn again until it is none of those taken."""
+    tries = np.arange(64)
+    while rest.word(0) in branch.taken:
+        several = lattices.draw(np.repeat(words[branch.at], 64), _seeds(seed, tries))
+        k = next((k for k in range(64) if several.word(k) not in branch.taken), 0)
+        rest, tries = several.part(k, k + 1).then(rest.part(1, len(rest.logs))), tries + 64
+    return rest
+
+
+def _left_open(drawn: Encoding, branch: Branch, seed: np.uint64, most: int) -> list[Branch]:
+    """The ``most`` best branches that leave the drawn encoding at a word of its own."""
+    at = branch.at
+    used = np.exp(drawn.logs[at:])
+    used[0] += sum(map(np.exp, branch.taken.values()))
+    leaving = np.flatnonzero(used < 1 - 1e-5)
+    masses = (np.cumsum(drawn.logs) - drawn.logs)[at:][leaving] + np.log1p(-used[leaving])
+    tops = masses - np.log(np.exp(masses + branch.negative) - np.log(_uniform(_seeds(seed, leaving))))
+    return [Branch(-tops[k], drawn, word, {drawn.word(word): drawn.logs[word]} | (branch.taken if word == at else {}))
+            for k in np.argsort(-tops)[:most].tolist() for word in [at + int(leaving[k])]]
 
 
-def sample_encodings(lattices: Lattices, words: np.ndarray, samples: int, key: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``samples`` different encodings of a text's words: ids, log-probability, inclusion.
+def sample_encodings(lattices: Lattices, texts: list[np.ndarray], samples: int, keys: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text, given as its words, up to ``samples`` different encodings: ids, log-probability, inclusion.
 
-    There are fewer if the text has no more; an empty text has one, without ids.
+    There are fewer if the text has no more; an empty text has one, without ids. The
+    searches of all texts advance together, so that each step draws for all of them at once.
     """
-    if not len(words):
-        return [(np.zeros(0, np.int32), 0.0, 1.0)]
-    random = Random(key)
-    # An open branch: its greatest perturbed log-probability (negative), the encoding that
-    # it leaves, at which word, and the encodings of that word that others have taken.
     nothing = Encoding(np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0))
-    branches, found, limit, opened = [(np.log(-np.log(random.take(1)[0])), 0, nothing, 0, {})], [], -np.inf, 0
-    while branches:
-        negative, _, base, at, taken = heapq.heappop(branches)
-        if len(found) == samples:
-            limit = -negative
+    seeds = mixed(keys.astype(np.int64).view(np.uint64) + _STEP)
+    branches = [[Branch(top, nothing, 0, {})] for top in np.log(-np.log(_uniform(seeds)))]
+    found: list[list[Encoding]] = [[] if len(words) else [nothing] for words in texts]
+    going = [t for t, words in enumerate(texts) if len(words)]
+    for number in range(samples):
+        going = [t for t in going if branches[t]]
+        if not going:
             break
-        drawn = _drawn_after(lattices, words, base, at, taken, random)
-        found.append(drawn)
-        used = np.exp(drawn.logs[at:])
-        used[0] += sum(map(np.exp, taken.values()))
-        leaving = np.flatnonzero(used < 1 - 1e-5)
-        masses = (np.cumsum(drawn.logs) - drawn.logs)[at:][leaving] + np.log1p(-used[leaving])
-        tops = masses - np.log(np.exp(masses + negative) - np.log(random.take(len(leaving))))
-        for k in np.argsort(-tops)[:samples + 1 - len(found)].tolist():
-            word, opened = at + int(leaving[k]), opened + 1
-            own = {drawn.word(word): drawn.logs[word]} | (taken if word == at else {})
-            heapq.heappush(branches, (-tops[k], opened, drawn, word, own))
-    return [(x.ids, float(x.logs.sum()), float(-np.expm1(-np.exp(min(x.logs.sum() - limit, 700))))) for x in found]
+        seeds = mixed(seeds + _STEP)
+        best = [heapq.heappop(branches[t]) for t in going]
+        rests = [texts[t][b.at:] for t, b in zip(going, best)]
+        ends = np.cumsum([len(r) for r in rests])
+        places = np.arange(ends[-1]) - np.repeat(ends - [len(r) for r in rests], [len(r) for r in rests])
+        drawn = lattices.draw(np.concatenate(rests), _seeds(np.repeat(seeds[going], [len(r) for r in rests]), places))
+        for t, branch, rest, end in zip(going, best, rests, ends.tolist()):
+            own = _untaken(lattices, branch, texts[t], drawn.part(end - len(rest), end), ~seeds[t])
+            whole = branch.base.part(0, branch.at).then(own) if branch.at else own
+            found[t].append(whole)
+            for other in _left_open(whole, branch, seeds[t] ^ _STEP, samples - number):
+                heapq.heappush(branches[t], other)
+    # An encoding is included if its perturbed log-probability exceeds that of the best one left out.
+    limits = [-b[0].negative if b and len(words) else -np.inf for b, words in zip(branches, texts)]
+    return [[(x.ids, float(x.logs.sum()), float(-np.expm1(-np.exp(min(x.logs.sum() - limit, 700))))) for x in own]
+            for own, limit in zip(found, limits)]
 
 
 def _with_bytes(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
@@ -232,12 +268,13 @@ def _with_bytes(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(vocabulary: Vocabulary, texts: list[str], keys: list[int], samples: int) -> Iterator[list[tuple]]:
-    """For each text what ``sample_encodings`` gives."""
-    numbers: dict[str, int] = {}
-    words = [np.array([numbers.setdefault(w, len(numbers)) for w in _words(t)] if t else [], np.int64) for t in texts]
+    """For each text its encodings, as from ``sample_encodings``."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    words = [np.array([numbers[w] for w in _words(t)] if t else [], np.int64) for t in texts]
     lattices = Lattices(vocabulary, list(numbers)) if numbers else None
-    for own, key in zip(words, keys):
-        yield [(_with_bytes(vocabulary, ids), *rest) for ids, *rest in sample_encodings(lattices, own, samples, key)]
+    for encodings in sample_encodings(lattices, words, samples, np.array(keys, np.int64)):
+        yield [(_with_bytes(vocabulary, ids), *rest) for ids, *rest in encodings]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 1) -> DataFrame:
