@@ -82,7 +82,11 @@ def _codes(text: str) -> np.ndarray:
 
 def _rolled(codes: np.ndarray, back: int) -> np.ndarray:
     """What a character adds to the hash of a string that ends ``back`` characters later."""
-    return mixed(codes.astype(np.uint64) + np.uint64(1)) * np.uint64(pow(0x5851F42D4C957F2D, back, 2**64))
+    return mixed(codes.astype(np.uint64) + np.uint64(1)) * _power(back)
+
+
+def _power(back: int) -> np.uint64:
+    return np.uint64(pow(0x5851F42D4C957F2D, back, 2**64))
 
 
 def _words(text: str) -> list[str]:
@@ -128,60 +132,67 @@ class Lattices:
 
     For each character and length: the piece of that length that ends there, and how
     likely a way that ends there ends with it. An id below 0 is a character without a piece.
+    The first characters of all words come first, then the second ones, and so on, longer
+    words before shorter ones, so that each step through the words is one slice.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
         self.sizes = np.array([len(w) for w in words])
-        self.first = np.cumsum(self.sizes) - self.sizes
-        codes = _codes("".join(words))
-        place = np.arange(len(codes)) - np.repeat(self.first, self.sizes)
+        order = np.argsort(-self.sizes, kind="stable")
+        self.column = np.argsort(order)
+        reaching = np.cumsum(np.bincount(self.sizes)[::-1])[::-1][1:].tolist()  # words with a character at each place
+        self.begins = np.cumsum([0, *reaching])
+        codes, first = _codes("".join(words)), (np.cumsum(self.sizes) - self.sizes)[order]
+        codes = np.concatenate([codes[first[:n] + place] for place, n in enumerate(reaching)])
+
         longest = len(vocabulary.hashes)
         self.ids = np.zeros((len(codes), longest), np.int32)
         self.shares = np.full((len(codes), longest), -np.inf, np.float32)
-        hashed = np.zeros(len(codes), np.uint64)
-        for length, (known, ids) in enumerate(vocabulary.hashes, 1):
-            fits = np.flatnonzero(place >= length - 1)
-            hashed[fits] += _rolled(codes[fits - length + 1], length - 1)
-            if len(known):
-                # Most strings are no piece; a look at some bits of their hashes tells.
-                used = np.zeros(1 << 18, bool)
-                used[known >> np.uint64(46)] = True
-                fits = fits[used[hashed[fits] >> np.uint64(46)]]
-                at = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
-                found = known[at] == hashed[fits]
-                self.ids[fits[found], length - 1] = ids[at[found]]
-                self.shares[fits[found], length - 1] = vocabulary.weights[ids[at[found]]]
-        alone = np.flatnonzero(np.isinf(self.shares[:, 0]))
-        self.ids[alone, 0] = -1 - codes[alone].astype(np.int32)
-        self.shares[alone, 0] = vocabulary.weights[vocabulary.byte_ids[0]] * (1 + np.searchsorted([0x80, 0x800, 0x10000], codes[alone], "right"))
-
         self.cumulated = np.ones((len(codes), longest), np.float32)
-        total, order = np.zeros(len(codes)), np.argsort(place, kind="stable")
-        for step, ends in enumerate(np.split(order, np.cumsum(np.bincount(place))[:-1])):
-            width = min(step + 1, longest)
-            logs = self.shares[ends, :width].astype(float)
-            for length in range(1, min(step, longest) + 1):
-                logs[:, length - 1] += total[ends - length]
-            top = logs.max(axis=1)
-            cumulated = np.cumsum(np.exp((logs - top[:, None]).astype(np.float32)), axis=1)
-            total[ends] = top + np.log(cumulated[:, -1])
-            self.shares[ends, :width] = logs - total[ends, None]
-            self.cumulated[ends, :width] = cumulated / cumulated[:, -1:]
-        self.last = longest - 1 - np.argmax(np.isfinite(self.shares[:, ::-1]), axis=1)
+        # Most strings are no piece; a look at some bits of their hashes tells.
+        used = np.zeros((longest, 1 << 18), bool)
+        for own, (known, _) in zip(used, vocabulary.hashes):
+            own[known >> np.uint64(46)] = True
+        rolled, total = _rolled(codes, 0), np.zeros(len(codes))
+        for place, n in enumerate(reaching):
+            here, width = self.begins[place], min(place + 1, longest)
+            hashed, logs = np.zeros(n, np.uint64), np.full((width, n), -np.inf)
+            for length, (known, ids) in enumerate(vocabulary.hashes[:width], 1):
+                start = self.begins[place - length + 1]
+                hashed += rolled[start:start + n] * _power(length - 1)
+                fits = np.flatnonzero(used[length - 1][hashed >> np.uint64(46)])
+                if len(fits):
+                    at = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
+                    found = known[at] == hashed[fits]
+                    fits, at = fits[found], at[found]
+                    self.ids[here + fits, length - 1] = ids[at]
+                    logs[length - 1, fits] = vocabulary.weights[ids[at]]
+                if length == 1:
+                    alone = np.flatnonzero(np.isinf(logs[0]))
+                    own = codes[here + alone]
+                    self.ids[here + alone, 0] = -1 - own.astype(np.int32)
+                    logs[0, alone] = vocabulary.weights[vocabulary.byte_ids[0]] * (1 + np.searchsorted([0x80, 0x800, 0x10000], own, "right"))
+                if length <= place:
+                    logs[length - 1] += total[self.begins[place - length]:][:n]
+            top = logs.max(axis=0)
+            cumulated = np.cumsum(np.exp((logs - top).astype(np.float32)), axis=0)
+            total[here:here + n] = top + np.log(cumulated[-1])
+            self.shares[here:here + n, :width] = (logs - total[here:here + n]).T
+            self.cumulated[here:here + n, :width] = (cumulated / cumulated[-1]).T
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> Encoding:
         """A random encoding of each of the words, given by number, each from its own seed."""
         logs, counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
-        first, open_ones, ends, steps = self.first[words], np.arange(len(words)), self.first[words] + self.sizes[words] - 1, []
+        open_ones, columns, places, steps = np.arange(len(words)), self.column[words], self.sizes[words] - 1, []
         while len(open_ones):
-            drawn = (self.cumulated[ends] < _uniform(seeds)[:, None]).sum(axis=1)
-            drawn = np.minimum(drawn, self.last[ends])
+            ends = self.begins[places] + columns
+            drawn = (self.cumulated.take(ends, axis=0) < _uniform(seeds).astype(np.float32)[:, None]).sum(axis=1)
             steps.append((open_ones, self.ids[ends, drawn]))
             logs[open_ones] += self.shares[ends, drawn]
             counts[open_ones] += 1
-            ends = ends - drawn - 1
-            going = ends >= first[open_ones]
-            open_ones, ends, seeds = open_ones[going], ends[going], seeds[going] + _STEP
+            places = places - drawn - 1
+            going = places >= 0
+            open_ones, columns, places, seeds = open_ones[going], columns[going], places[going], seeds[going] + _STEP
         begins = np.concatenate([[0], np.cumsum(counts)])
         ids = np.zeros(begins[-1], np.int32)
         for step, (which, chosen) in enumerate(steps):
