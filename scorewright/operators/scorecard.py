@@ -150,13 +150,15 @@ def score(z: Column, card: Scorecard) -> Column:
 
 def points_columns(card: Scorecard, woe_prefix: str = "woe_") -> dict[str, Column]:
     """Points per feature: -(woe*beta + intercept/n) * factor + offset/n, to 2 decimals."""
+    return {f"points_{name}": _points(card, name, F.col(f"{woe_prefix}{name}"))
+            for name in card.features}
+
+
+def _points(card: Scorecard, name: str, woe: Column) -> Column:
     n = float(len(card.features))
-    out = {}
-    for name, spec in card.features.items():
-        raw = (-(F.col(f"{woe_prefix}{name}") * F.lit(spec.beta) + F.lit(card.intercept / n))
-               * F.lit(card.factor) + F.lit(card.offset / n))
-        out[f"points_{name}"] = round_half_even(raw, 2)
-    return out
+    raw = (-(woe * F.lit(card.features[name].beta) + F.lit(card.intercept / n))
+           * F.lit(card.factor) + F.lit(card.offset / n))
+    return round_half_even(raw, 2)
 
 
 def woe_transform(features: DataFrame, card: Scorecard, key: str = "application_id") -> DataFrame:
@@ -181,6 +183,30 @@ def feature_points(features: DataFrame, card: Scorecard,
     return woe.select(key, *[c.alias(n) for n, c in points_columns(card).items()])
 
 
+def score_reasons(features: DataFrame, card: Scorecard,
+                  key: str = "application_id") -> DataFrame:
+    """The features that cost each application points, costliest first.
+
+    A feature's loss is the distance to the best of its bins, the missing-value row
+    included. Equal losses go by feature name. An application that is in its best bin
+    everywhere has no row. The nine losses are ranked within their row, without a shuffle.
+    """
+    losses = []
+    for name, spec in card.features.items():
+        woes = (spec.missing_woe, *(woe for _, _, woe in spec.bins))
+        best = F.array_max(F.array(*[_points(card, name, F.lit(woe)) for woe in woes]))
+        points = F.col(f"points_{name}")
+        lost = round_half_even(best - points, 2)
+        losses.append(F.struct((-lost).alias("order"), F.lit(name).alias("feature"),
+                               points.alias("points"), best.alias("best_points"),
+                               lost.alias("points_lost")))
+    ranked = F.array_sort(F.filter(F.array(*losses), lambda x: x["points_lost"] > 0))
+    return (feature_points(features, card, key)
+            .select(key, F.posexplode(ranked).alias("at", "reason"))
+            .select(key, (F.col("at") + 1).alias("reason_rank"), "reason.feature",
+                    "reason.points", "reason.best_points", "reason.points_lost"))
+
+
 def score_features(features: DataFrame, card: Scorecard,
                    key: str = "application_id") -> DataFrame:
     """Response rows: key, probability, score, features (null shown as -1), points.

@@ -75,6 +75,13 @@ def mask_stale_contracts_job(spark: SparkSession, folder: str) -> DataFrame:
                          "months_since_update", "stale", "credit_limit")
 
 
+def mask_stale_balances_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balances and limits, blank where the bureau stopped updating the contract."""
+    masked = contract_ops.mask_stale_contracts(typed_contracts(tables.contracts(spark, folder)),
+                                               tables.applications(spark, folder))
+    return joins.mask_stale_balances(cast_profile_measures(tables.profiles(spark, folder)), masked)
+
+
 def measure_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of missing, token, unreadable and readable values; written as a table."""
     report = measure_quality_report({
@@ -278,6 +285,12 @@ def feature_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.feature_points(feature_table(spark, folder), card)
 
 
+def score_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each application did not score higher: the features that lost it points."""
+    card = load_scorecard(spark, folder)
+    return scorecard.score_reasons(feature_table(spark, folder), card)
+
+
 def score_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Response rows of every application of the extract, not written."""
     card = load_scorecard(spark, folder)

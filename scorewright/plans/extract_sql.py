@@ -301,6 +301,17 @@ MASK_STALE_CONTRACTS_SQL = _with(APPS, TYPED_CONTRACTS) + f"""SELECT application
                {_age(_ddmmyyyy('tc.last_update'), 'apps.as_of')} AS months_since_update
         FROM tc LEFT JOIN apps USING (application_id))"""
 
+MASK_STALE_BALANCES_SQL = _with(APPS, TYPED_CONTRACTS, TYPED_PROFILES) + f"""SELECT
+  application_id, family, contract_code, period, months_since_update,
+  coalesce(months_since_update > 6, true) AS stale,
+  CASE WHEN months_since_update <= 6 THEN residual_amount END AS residual_amount,
+  CASE WHEN months_since_update <= 6 THEN credit_limit END AS credit_limit
+  FROM (SELECT tp.*, tc.credit_limit,
+               {_age(_ddmmyyyy('tc.last_update'), 'apps.as_of')} AS months_since_update
+        FROM tp LEFT JOIN apps USING (application_id)
+        LEFT JOIN tc ON tc.application_id = tp.application_id AND tc.family = tp.family
+          AND tc.contract_code IS NOT DISTINCT FROM tp.contract_code)"""
+
 APPLICATION_KEY_SQL = """SELECT application_id, customer_id, derived_key,
   (derived_key IS NOT NULL AND count(*) OVER (PARTITION BY derived_key) > 1) AS shared
   FROM (SELECT application_id, customer_id,
@@ -358,9 +369,14 @@ BETA = "beta AS (SELECT " + ", ".join(
 Z = "zz AS (SELECT woe.*, beta_const + " + " + ".join(
     f"beta_{f} * woe_{f}" for f in FEATURES) + " AS z, beta.* FROM woe CROSS JOIN beta)"
 
-_POINTS = ", ".join(
-    f"round_even((-(woe_{f} * beta_{f} + beta_const / 9) * {SCORE_FACTOR} + "
-    f"{SCORE_OFFSET} / 9) * 100, 0) / 100 AS points_{f}" for f in FEATURES)
+
+
+def _points(woe: str, beta: str) -> str:
+    return (f"round_even((-({woe} * {beta} + beta_const / 9) * {SCORE_FACTOR} + "
+            f"{SCORE_OFFSET} / 9) * 100, 0) / 100")
+
+
+_POINTS = ", ".join(f"{_points(f'woe_{f}', f'beta_{f}')} AS points_{f}" for f in FEATURES)
 _PROB = "1 / (1 + exp(-z)) AS probability"
 _SCORE = f"CAST(round_even({SCORE_OFFSET} - {SCORE_FACTOR} * z, 0) AS BIGINT) AS score"
 
@@ -371,6 +387,18 @@ PREDICT_PROBABILITY_SQL = _all(FEATURE_TABLE, WOE, BETA, Z) + (
 SCALE_SCORE_SQL = _all(FEATURE_TABLE, WOE, BETA, Z) + f"SELECT application_id, {_SCORE} FROM zz"
 FEATURE_POINTS_SQL = _all(FEATURE_TABLE, WOE, BETA, Z) + (
     f"SELECT application_id, {_POINTS} FROM zz")
+SCORE_REASONS_SQL = _all(FEATURE_TABLE, WOE, BETA, Z) + f"""SELECT application_id,
+  CAST(row_number() OVER (PARTITION BY application_id ORDER BY points_lost DESC, feature) AS INT)
+    AS reason_rank, feature, points, best_points, points_lost
+  FROM (SELECT application_id, feature, points, best_points,
+               round_even((best_points - points) * 100, 0) / 100 AS points_lost
+        FROM ({' UNION ALL '.join(
+            f"SELECT application_id, '{f}' AS feature, {_points(f'woe_{f}', f'beta_{f}')} AS points FROM zz"
+            for f in FEATURES)})
+        JOIN (SELECT feature, max({_points('woe', 'c.beta')}) AS best_points
+              FROM scorecard_bins JOIN scorecard_coefficients c USING (feature) CROSS JOIN beta
+              GROUP BY feature) USING (feature))
+  WHERE points_lost > 0"""
 SCORE_EXTRACT_BATCH_SQL = _all(FEATURE_TABLE, WOE, BETA, Z) + (
     f"SELECT application_id, {_PROB}, {_SCORE}, "
     + ", ".join(f"coalesce({f}, -1) AS {f}" for f in FEATURES) + f", {_POINTS} FROM zz")

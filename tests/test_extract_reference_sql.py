@@ -47,6 +47,7 @@ CASES = {
     "normalize_contract_dates": (jobs.normalize_contract_dates_job,
                                  sql.NORMALIZE_CONTRACT_DATES_SQL),
     "mask_stale_contracts": (jobs.mask_stale_contracts_job, sql.MASK_STALE_CONTRACTS_SQL),
+    "mask_stale_balances": (jobs.mask_stale_balances_job, sql.MASK_STALE_BALANCES_SQL),
     "application_key": (jobs.application_key_job, sql.APPLICATION_KEY_SQL),
     "contract_key": (jobs.contract_key_job, sql.CONTRACT_KEY_SQL),
     "measure_quality_report": (jobs.measure_quality_report_job, sql.MEASURE_QUALITY_REPORT_SQL),
@@ -58,6 +59,7 @@ SCORING = {
     "predict_probability": (jobs.predict_probability_job, sql.PREDICT_PROBABILITY_SQL),
     "scale_score": (jobs.scale_score_job, sql.SCALE_SCORE_SQL),
     "feature_points": (jobs.feature_points_job, sql.FEATURE_POINTS_SQL),
+    "score_reasons": (jobs.score_reasons_job, sql.SCORE_REASONS_SQL),
     "score_extract_batch": (jobs.score_extract_batch_job, sql.SCORE_EXTRACT_BATCH_SQL),
     "score_response": (jobs.score_response_job, sql.SCORE_RESPONSE_SQL),
 }
