@@ -21,33 +21,57 @@ from scorewright.llm.columns import once, text_key
 from scorewright.llm.storage import stored
 
 MIN_WORDS = 5
-#: A line of more words counts as several pieces, one after the other.
-MAX_WORDS = 200
+#: More words than this are hashed one by one, so that a hash without one of them needs no text.
+TEXT_WORDS = 200
 #: Key sets up to this number of rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_KEYS = 20_000_000
-_PIECE = rf"(?:[^ ]*+ ){{0,{MAX_WORDS - 1}}}+[^ ]*+ ?+"
-
-
-def _lines(text: str) -> Column:
-    """The lines of a text, each as an array of its pieces."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(
-        F.length(line) < 2 * MAX_WORDS, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(_PIECE), F.lit(0))))
+_RUN = 500
 
 
 def _word_count(words: str | Column) -> Column:
     return F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """``at, words, n, hash`` of every piece with a word; ``at`` is where, and sorts by age."""
+def _placed(words: str | Column) -> Column:
+    """For each word its hash ``here``, and the one it has ``before``, a place nearer to the start."""
+    return F.transform(F.split(words, " "), lambda word, i: F.struct(
+        F.xxhash64(word, i).alias("here"), F.xxhash64(word, i - 1).alias("before")))
+
+
+def _joint(placed: Column, side: str) -> Column:
+    return F.aggregate(placed, F.lit(0).cast("long"), lambda joint, word: joint.bitwiseXOR(word[side]))
+
+
+def _hash(words: str | Column, n: str | Column) -> Column:
+    return F.when(F.col(n) <= TEXT_WORDS, F.xxhash64(words)).otherwise(_joint(_placed(words), "here"))
+
+
+def _hashes_without_one(words: str | Column) -> Column:
+    """For each of many words, the hash of all the others, in one pass.
+
+    ``joint`` covers the words passed where they are and the rest a place nearer to the
+    start. The hashes are gathered in runs, since every addition copies an array.
+    """
+    def step(state: Column, word: Column) -> Column:
+        found, full = state["joint"].bitwiseXOR(word["before"]), F.size(state["run"]) >= _RUN
+        return F.struct(F.when(full, F.array_append(state["runs"], state["run"])).otherwise(state["runs"]).alias("runs"),
+                        F.when(full, F.array(found)).otherwise(F.array_append(state["run"], found)).alias("run"),
+                        found.bitwiseXOR(word["here"]).alias("joint"))
+
+    placed = _placed(words)
+    start = F.struct(F.array().cast("array<array<long>>").alias("runs"), F.array().cast("array<long>").alias("run"),
+                     _joint(placed, "before").alias("joint"))
+    return F.aggregate(placed, start, step, lambda state: F.flatten(F.array_append(state["runs"], state["run"])))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``at, words, n, hash`` of every line with a word; ``at`` is where, and sorts by age."""
     lines = (docs.select("doc_id", "text", once(text_key()).alias("text_key"))
-             .select("doc_id", "text_key", F.posexplode_outer(_lines("text")).alias("line", "pieces")))
-    pieces = lines.select("doc_id", "text_key", "line", F.posexplode_outer("pieces").alias("piece", "words"))
+             .select("doc_id", "text_key", F.posexplode_outer(F.split("text", "\n")).alias("line", "words")))
     words = F.btrim(F.lower("words"), F.lit(" \t\r"))
     words = F.when(F.contains(words, F.lit("  ")), F.regexp_replace(words, " +", " ")).otherwise(words)
-    found = pieces.select(F.struct("doc_id", "text_key", "line", "piece").alias("at"),
-                          once(words).alias("words")).where("words <> ''")
-    return found.select("at", "words", _word_count(F.col("words")).alias("n"), F.xxhash64("words").alias("hash"))
+    found = lines.select(F.struct("doc_id", "text_key", "line").alias("at"), once(words).alias("words")).where("words <> ''")
+    return found.withColumn("n", _word_count("words")).withColumn("hash", _hash("words", "n"))
 
 
 def _first_words(words: str | Column, count: Column) -> Column:
@@ -85,10 +109,12 @@ def _near_repeats(docs: DataFrame, index: DataFrame, firsts: DataFrame) -> DataF
     """``hash`` of the distinct lines that are one word away from an earlier line."""
     shared = (index.select("hash", F.explode("halves").alias("half"))
               .groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high"))
-    partnered = (_pieces(docs).select("at", "words", "n", "hash", F.inline(_halves()))
+    partnered = (_lines(docs).select("at", "words", "n", "hash", F.inline(_halves()))
                  .join(_held(shared.select("half"), "halves"), "half", "left_semi"))
-    variants = stored(partnered.withColumn("gap", F.explode(F.sequence("low", "high")))
-                      .select(F.xxhash64(_without("words", F.col("n"))).alias("key"), "gap", "hash", "n"), "variants")
+    many = F.when(F.col("n") > TEXT_WORDS + 1, _hashes_without_one("words"))
+    variants = stored(partnered.select("*", once(many).alias("many")).withColumn("gap", F.explode(F.sequence("low", "high")))
+                      .select(F.coalesce(F.get("many", F.col("gap") - 1), F.xxhash64(_without("words", F.col("n")))).alias("key"),
+                              "gap", "hash", "n"), "variants")
 
     # One word replaced: equal without the words at one place. All lines of such a group
     # are one word apart, so each is compared with the earliest alone.
@@ -105,7 +131,7 @@ def _near_repeats(docs: DataFrame, index: DataFrame, firsts: DataFrame) -> DataF
 
     pairs = stored(replaced.union(inserted).dropDuplicates(["late", "early"]), "pairs")
     wanted = pairs.select(F.explode(F.array("late", "early")).alias("hash")).distinct()
-    texts = _pieces(docs).join(_held(wanted, "wanted"), "hash", "left_semi").groupBy("hash").agg(F.min("words").alias("words"))
+    texts = _lines(docs).join(_held(wanted, "wanted"), "hash", "left_semi").groupBy("hash").agg(F.min("words").alias("words"))
     late, early = (texts.select(F.col("hash").alias(side), F.col("words").alias(f"{side}_words")) for side in ("late", "early"))
     without = {side: _without(f"{side}_words", _word_count(F.col(f"{side}_words"))) for side in ("late", "early")}
     return (pairs.join(late, "late").join(early, "early")
@@ -113,13 +139,13 @@ def _near_repeats(docs: DataFrame, index: DataFrame, firsts: DataFrame) -> DataF
                    | (without["early"] == F.col("late_words"))).select(F.col("late").alias("hash")).distinct())
 
 
-def repeated_pieces(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, line, piece``: what in ``docs(doc_id, text)`` repeats earlier lines.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, line``: what in ``docs(doc_id, text)`` repeats earlier lines.
 
     ``line`` counts from 0 and includes blank lines, which never repeat anything. Null
     ids sort first. Rows that repeat a document, id and text, count as one document.
     """
-    index = stored(_pieces(docs).select("at", "hash", F.transform(_halves(), lambda h: h["half"]).alias("halves")), "lines")
+    index = stored(_lines(docs).select("at", "hash", F.transform(_halves(), lambda h: h["half"]).alias("halves")), "lines")
     firsts = index.groupBy("hash").agg(F.min("at").alias("first"))
     near = _near_repeats(docs, index, firsts).withColumn("near", F.lit(True))
     return (index.select("hash", "at").join(firsts.join(near, "hash", "left"), "hash")
@@ -128,8 +154,8 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
 
 
 def _removed_by_document(docs: DataFrame) -> DataFrame:
-    return (repeated_pieces(docs).groupBy(F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key"))
-            .agg(F.array_sort(F.collect_list(F.struct("line", "piece"))).alias("removed")))
+    return (repeated_lines(docs).groupBy(F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key"))
+            .agg(F.array_sort(F.collect_list("line")).alias("removed")))
 
 
 def _same_document() -> Column:
@@ -139,10 +165,9 @@ def _same_document() -> Column:
 def line_report(docs: DataFrame) -> DataFrame:
     """``doc_id, n_lines, n_removed, removed`` for each row of ``docs(doc_id, text)``.
 
-    ``removed`` lists the lines, counted from 0, that repeat earlier ones in whole or, if
-    they are very long, in part. A null text has no lines.
+    ``removed`` lists the lines, counted from 0, that repeat earlier ones. A null text has no lines.
     """
-    lines = F.coalesce(F.array_distinct("removed.line"), F.array().cast("array<int>"))
+    lines = F.coalesce("removed", F.array().cast("array<int>"))
     counted = docs.select("doc_id", text_key().alias("text_key"), F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"))
     return (counted.join(_removed_by_document(docs), _same_document(), "left")
             .select("doc_id", "n_lines", F.size(lines).alias("n_removed"), lines.alias("removed")))
@@ -153,14 +178,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document that loses every line goes; one that had no line to begin with stays.
     """
-    def kept(pieces: Column, line: Column) -> Column:
-        return F.array_join(F.filter(pieces, lambda _, piece: ~F.array_contains("removed", F.struct(line.alias("line"), piece.alias("piece")))), "")
-
-    lines = F.transform(_lines("row.text"), lambda pieces, line: F.struct(
-        kept(pieces, line).alias("text"), F.exists("removed", lambda r: r["line"] == line).alias("cut")))
-    text = F.array_join(F.transform(F.filter(lines, lambda x: ~(x["cut"] & (x["text"] == ""))), lambda x: x["text"]), "\n")
+    kept = F.filter(F.split("row.text", "\n"), lambda _, line: ~F.array_contains("removed", line))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
     return (rows.join(_removed_by_document(docs), _same_document(), "left")
-            .select("row", "removed", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(text).alias("kept"))
+            .select("row", "removed", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("kept"))
             .where("removed IS NULL OR trim(kept) <> ''")
             .select(*(F.col("kept").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from scorewright.llm.line_dedup import MAX_WORDS, MIN_WORDS, drop_repeated_lines, line_report
+from scorewright.llm.line_dedup import MIN_WORDS, TEXT_WORDS, drop_repeated_lines, line_report
 
 SCHEMA = "doc_id long, text string"
 
@@ -59,8 +59,14 @@ def test_repeated_rows_are_treated_alike_and_empty_tables_pass(spark):
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
-def test_a_very_long_line_is_compared_in_pieces(spark):
-    words = [f"w{i}" for i in range(5 * MAX_WORDS)]
-    changed = words[:3] + ["new"] + words[4:]
-    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed) + " tail")], SCHEMA)
-    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: " ".join(words), 2: "tail"}
+def test_long_lines_are_compared_whole(spark):
+    rows, kept = [], []
+    for n in (TEXT_WORDS, TEXT_WORDS + 1, TEXT_WORDS + 2, 1000, 1001):
+        words = [f"{n}w{i}" for i in range(n)]
+        far = [words[:3] + ["other"] + words[4:-1] + ["tail"], [words[1], words[0]] + words[2:], words[:n // 2]]
+        near = [["new"] + words, words[:n // 3] + ["new"] + words[n // 3:], words + ["new"], words[1:],
+                words[:n // 2] + words[n // 2 + 1:], words[:-1], words[:5] + ["new"] + words[6:], words]
+        kept += range(len(rows), len(rows) + 1 + len(far))
+        rows += [(len(rows) + i, " ".join(line)) for i, line in enumerate([words, *far, *near])]
+    found = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.doc_id for r in found) == kept
