@@ -2,8 +2,8 @@
 
 Vectors are listed under the centroids near them; one on a boundary is listed under
 several. A query finds near centroids by walking a graph that links each centroid to
-its neighbours, and reads the lists of those not much farther away than the nearest. Long
-lists are cut into parts that different tasks search, so no list is ever in one place.
+its neighbours, and reads the lists of those not much farther away than the nearest. Each
+list is cut into as many parts as its own length asks for, and different tasks search them.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.llm.storage import stored
+
 #: Centroids are fitted to about so many vectors, chosen by a hash of their id.
 SAMPLE = 20_000
 MAX_CENTROIDS = 4_096
-PART_ROWS = 5_000
+#: Vectors, and queries, of one list that meet in one group.
+PART_ROWS = 1_000
 GRAPH_LINKS = 24
 
 
@@ -70,6 +73,23 @@ def _stacked(column: pa.Array) -> np.ndarray:
     return np.array(column.flatten().to_numpy(zero_copy_only=False), float).reshape(len(column), -1)
 
 
+def deal(posted: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables ``(vec_id, embedding, list)``, dealt to groups by ``list, part, block``.
+
+    The vectors of a list are cut into parts and its queries into blocks, as many as their
+    counts ask for, and every part meets every block.
+    """
+    def cuts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias(name))
+
+    both = F.broadcast(cuts(posted, "parts").join(cuts(asked, "blocks"), "list"))
+    one = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["vec_id", "embedding", "list"]
+    return (posted.join(both, "list").select(*columns, one("parts").alias("part"), every("blocks").alias("block")),
+            asked.join(both, "list").select(*columns, every("parts").alias("part"), one("blocks").alias("block")))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists: int = 48, ratio: float = 1.6) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest of ``vectors`` for each of ``queries``.
 
@@ -104,11 +124,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists:
         return run
 
     schema = "vec_id long, embedding array<double>, lists array<int>"
-    parts = max(1, -(-n // (lists * PART_ROWS // 4)))
-    posted = (vectors.mapInArrow(listed(4, 1.1), schema).withColumn("list", F.explode("lists"))
-              .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).drop("lists"))
-    asked = (queries.mapInArrow(listed(searched_lists, ratio), schema).withColumn("list", F.explode("lists"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).drop("lists"))
+    by_list = lambda rows, name: stored(rows, name).select("vec_id", "embedding", F.explode("lists").alias("list"))
+    posted = by_list(vectors.mapInArrow(listed(4, 1.1), schema), "vectors")
+    asked = by_list(queries.mapInArrow(listed(searched_lists, ratio), schema), "queries")
 
     def search(own: pa.Table, asking: pa.Table) -> pa.Table:
         out: list[tuple] = []
@@ -126,6 +144,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists:
         query, found, score = zip(*out) if out else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    found = posted.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInArrow(search, "query_id long, vec_id long, score double")
+    own, asking = (rows.groupBy("list", "part", "block") for rows in deal(posted, asked))
+    found = own.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
     ranked = found.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

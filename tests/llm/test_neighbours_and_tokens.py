@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from scorewright.llm.neighbours import nearest
+from scorewright.llm.neighbours import PART_ROWS, deal, nearest
 from scorewright.llm.token_counts import count_tokens, load_ranks
 
 
@@ -16,6 +16,15 @@ def test_neighbours_equal_a_look_at_all(spark):
     assert len(set(wanted) & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(wanted) and len(found) == len(wanted)
 
 
+def test_a_list_of_most_vectors_is_cut_by_its_own_length(spark):
+    rows = spark.range(12 * PART_ROWS).selectExpr("id AS vec_id", "array(1D) AS embedding", "IF(id % 6 = 0, int(id % 1000), -1) AS list")
+    posted, asked = deal(rows, rows.where("vec_id % 4 < 2"))
+    for dealt in (posted, asked):
+        assert dealt.groupBy("list", "part", "block").count().agg({"count": "max"}).first()[0] < 1.2 * PART_ROWS
+    met = posted.alias("p").join(asked.alias("a"), ["list", "part", "block"]).where("a.vec_id = 1")
+    assert met.select("p.vec_id").distinct().count() == met.count() == 10 * PART_ROWS
+
+
 def test_line_tokens_cover_every_byte(spark):
     rows = [(1, "web", "two words\n\nand more é"), (2, None, None), (None, "x", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
