@@ -4,6 +4,7 @@ Vectors are listed under the centroids near them; one on a boundary is listed un
 several. A query finds near centroids by walking a graph that links each centroid to
 its neighbours, and reads the lists of those not much farther away than the nearest. Each
 list is cut into as many parts as its own length asks for, and different tasks search them.
+Queries that find too few neighbours there are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from scorewright.llm.storage import stored
 #: Centroids are fitted to about so many vectors, chosen by a hash of their id.
 SAMPLE = 20_000
 MAX_CENTROIDS = 4_096
+LIST_ROWS = 200
+#: Of many lists, a query reads one in so many: with fewer, it misses over a tenth of its neighbours.
+SEARCHED_SHARE = 8
 #: Vectors, and queries, of one list that meet in one group.
 PART_ROWS = 1_000
 GRAPH_LINKS = 24
@@ -90,12 +94,13 @@ def deal(posted: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
             asked.join(both, "list").select(*columns, every("parts").alias("part"), one("blocks").alias("block")))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists: int = 48, ratio: float = 1.6) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists: int = 48, ratio: float = 2.5) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest of ``vectors`` for each of ``queries``.
 
     Both are ``(vec_id, embedding)``, all of one dimension. A vector is no neighbour of its own id. Ties
     go to the smaller id. Vectors that are null or zero, or hold a null or a number that
-    isn't finite, take no part.
+    isn't finite, take no part. A query reads ``searched_lists`` lists, or more if there are many,
+    but none whose centroid is over ``ratio`` times as far away as the nearest.
     """
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     def usable(rows: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists:
         return empty
     fitted = _stacked(sample)
     fitted /= np.linalg.norm(fitted, axis=1)[:, None]
-    lists = int(np.clip(n // 200, 1, min(MAX_CENTROIDS, len(fitted))))
+    lists = int(np.clip(n // LIST_ROWS, 1, min(MAX_CENTROIDS, len(fitted))))
     graph = vectors.sparkSession.sparkContext.broadcast(fit_centroids(np.unique(fitted, axis=0) if len(np.unique(fitted, axis=0)) >= lists else fitted, lists))
 
     def listed(most: int, within: float):
@@ -126,7 +131,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists:
     schema = "vec_id long, embedding array<double>, lists array<int>"
     by_list = lambda rows, name: stored(rows, name).select("vec_id", "embedding", F.explode("lists").alias("list"))
     posted = by_list(vectors.mapInArrow(listed(4, 1.1), schema), "vectors")
-    asked = by_list(queries.mapInArrow(listed(searched_lists, ratio), schema), "queries")
+    asked = by_list(queries.mapInArrow(listed(max(searched_lists, lists // SEARCHED_SHARE), ratio), schema), "queries")
 
     def search(own: pa.Table, asking: pa.Table) -> pa.Table:
         out: list[tuple] = []
@@ -144,7 +149,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, searched_lists:
         query, found, score = zip(*out) if out else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    own, asking = (rows.groupBy("list", "part", "block") for rows in deal(posted, asked))
-    found = own.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def best(posted: DataFrame, asked: DataFrame) -> DataFrame:
+        own, asking = (rows.groupBy("list", "part", "block") for rows in deal(posted, asked))
+        found = own.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double").distinct()
+        ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = stored(best(posted, asked), "neighbours")
+    served = found.where(F.col("rank") == k).select("query_id")
+    few = queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if few.isEmpty():
+        return found
+    one_list = F.lit(0).alias("list")
+    return found.join(served, "query_id", "left_semi").union(best(vectors.select("*", one_list), few.select("*", one_list)))

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from scorewright.llm import neighbours
 from scorewright.llm.neighbours import PART_ROWS, deal, nearest
 from scorewright.llm.token_counts import count_tokens, load_ranks
 
@@ -16,6 +17,23 @@ def test_neighbours_equal_a_look_at_all(spark):
     assert len(set(wanted) & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(wanted) and len(found) == len(wanted)
 
 
+def test_a_query_alone_in_its_list_finds_neighbours_elsewhere(spark):
+    rows = [(i, [1.0, i / 1000]) for i in range(447)] + [(i, [-1.0, 0.0]) for i in range(447, 450)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id = 449")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [447, 448, 446, 445, 444]
+
+
+def test_most_neighbours_are_found_among_thousands_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 8)
+    rows = np.random.default_rng(2).normal(size=(16_400, 32))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(vectors, vectors.where("vec_id % 100 = 0")).collect()}
+    wanted = {(q, int(i)) for q in range(0, len(rows), 100) for i in np.argsort(-(rows @ rows[q]))[1:6]}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_a_list_of_most_vectors_is_cut_by_its_own_length(spark):
     rows = spark.range(12 * PART_ROWS).selectExpr("id AS vec_id", "array(1D) AS embedding", "IF(id % 6 = 0, int(id % 1000), -1) AS list")
     posted, asked = deal(rows, rows.where("vec_id % 4 < 2"))
