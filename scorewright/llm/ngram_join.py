@@ -33,7 +33,7 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for low, high in row_blocks(offsets):
         words, first = word_hashes(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
         rolled = np.zeros(len(words), np.uint64)
-        for k in range(size):
+        for k in range(min(size, len(words))):
             rolled = rolled * np.uint64(0x9E3779B97F4A7C15)
             rolled[:len(words) - k] += words[k:]
         rolled = mixed(rolled + np.uint64(1))
@@ -155,14 +155,10 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
+def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, root`` for each row; linked documents have one root.
 
-    Two documents are linked when their sets of ``size``-word n-grams have a Jaccard
-    similarity of at least ``percent`` hundredths. ``component_id`` is the least id that links
-    reach from a document. Fewer words than ``size`` are one n-gram; without words, or for a
-    null text, the set is empty and linked with nothing. Null ids are never a component's id
-    unless it has no other.
+    Without words there is no root.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,16 +203,39 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     links = texts.groupBy("group", "pair").applyInArrow(join_group, "a long, b long")
     found = connected_components(links)
-    rooted = keyed.join(found, F.when(F.col("n_shingles") > 0, F.col("key")) == F.col("node"), "left").select(
+    return keyed.join(found, F.when(F.col("n_shingles") > 0, F.col("key")) == F.col("node"), "left").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("root"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
+
+    Two documents are linked when their sets of ``size``-word n-grams have a Jaccard
+    similarity of at least ``percent`` hundredths. ``component_id`` is the least id that links
+    reach from a document. Fewer words than ``size`` are one n-gram; without words, or for a
+    null text, the set is empty and linked with nothing. Null ids are never a component's id
+    unless it has no other.
+    """
+    rooted = _rooted(docs, size, percent)
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root", "left").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those whose document is linked to one of a smaller id."""
-    found = near_duplicates(docs, size, percent).where("component_id < doc_id").select(
-        F.col("doc_id").alias("later_id"), F.col("text_key").alias("later_key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
-    return rows.join(found, (F.col("doc_id") == F.col("later_id")) & (F.col("text_key") == F.col("later_key")), "left_anti").select("row.*")
+    """One row of ``docs`` for each group of linked documents: the least id's, null ids last.
+
+    Rows that repeat an id and its text are one document, with or without words.
+    """
+    age = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    known = _rooted(docs, size, percent).groupBy("doc_id", "text_key", "root").agg(F.count("*").alias("copies"))
+    first = known.where("root IS NOT NULL").groupBy("root").agg(F.min(age).alias("first"))
+    later = F.col("first").isNotNull() & (F.col("first") != age)
+    found = stored(known.join(first, "root", "left").select(
+        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "copies", later.alias("later"))
+        .where("later OR copies > 1"), "copies")
+
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("*").alias("row_key"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key"))
+    repeated = rows.join(found.where("NOT later"), same).groupBy("id", "key").agg(F.min_by("row", "row_key").alias("row"))
+    return rows.join(found, same, "left_anti").select("row.*").union(repeated.select("row.*"))

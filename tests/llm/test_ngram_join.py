@@ -46,8 +46,8 @@ def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, group_sets):
 
 def test_one_of_each_group_stays_with_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
-    rows = [(1, text, "a"), (2, text + " x", "b"), (1, text, "a"), (3, None, "c"), (4, "", "d"), (5, "", "e"), (None, "own", "f")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, root string")
-    kept = keep_one_of_each(docs)
-    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id IS NULL OR doc_id <> 2").collect()))
+    kept = [(1, text, "a"), (3, None, "c"), (4, "", "d"), (5, "", "e"), (None, "own", "f"), (1, "another text", "g")]
+    copies = [(1, text, "a"), (2, text + " x", "b"), (None, text, "h"), (4, "", "d"), (3, None, "c"), (None, "own", "f")]
+    docs = spark.createDataFrame(kept + copies, "doc_id long, text string, root string")
+    assert sorted(map(str, map(tuple, keep_one_of_each(docs).collect()))) == sorted(map(str, kept))
     assert keep_one_of_each(docs.limit(0)).collect() == []
