@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm import (
-    decontamination, language_id, line_dedup, neighbours, ngram_join, pieces, pitman_yor, repeated_text,
-    sharding, token_counts,
+    decontamination, language_id, line_dedup, neighbours, ngram_join, periodic_runs, pieces, pitman_yor,
+    quality_rules, repeated_text, sharding, token_counts,
 )
 from scorewright.sources.tables import read_table
 
@@ -77,3 +77,23 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = pitman_yor.score_texts(read_table(spark, folder, "documents"), _fold(7) != 2)
     return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of every document, and whether enough is left without its host's boilerplate."""
+    return quality_rules.quality_report(read_table(spark, folder, "documents")).drop("boilerplate", "document")
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs in numbers: how many, the one of most periods, and digests of all."""
+    found = periodic_runs.periodic_runs(docs)
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    # Lengths over periods are compared as fractions; of equal ones the first stays.
+    longest = F.aggregate("runs", nothing, lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("best", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

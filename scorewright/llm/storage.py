@@ -5,9 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorewright.session import shared_folder
 
+#: Tables are broadcast up to this size in memory.
+BROADCAST_BYTES = 128 << 20
+#: What a row of a broadcast table takes besides its values.
+_ROW_BYTES = 48
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written as Parquet under the shared folder, and read from there.
@@ -21,3 +27,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored ``table`` of numbers, to be broadcast if it is small enough; else joined by a shuffle."""
+    return F.broadcast(table) if table.count() * (_ROW_BYTES + 8 * len(table.columns)) <= BROADCAST_BYTES else table
