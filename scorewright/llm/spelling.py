@@ -4,7 +4,8 @@ Words one letter apart share their first or their last half, so each word is dea
 by its halves and looked up only there. A bin is indexed in bit slices: for every position
 and letter, one bit per word that has the letter there. A word is looked up letter by
 letter; a few operations on whole bit sets then follow all words of the bin at once, those
-equal so far and those one letter away so far.
+equal so far and those one letter away so far. Only the shorter of two words looks for the
+longer, and the words that look in a large bin are shared out among several tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.storage import stored
+from scorewright.llm.storage import broadcast_if_small, stored
 
 #: Words are runs of these letters: Latin without and with accents.
 LETTERS = "A-Za-zÀ-ÿ"
@@ -47,39 +48,39 @@ class BitSlices:
         return packed.view(np.uint64)
 
     def one_apart(self, word: str) -> np.ndarray:
-        """Places of the words that one inserted, deleted or replaced letter makes equal to ``word``."""
+        """Places of the words that are ``word`` with one letter replaced or one more."""
         having, none = self.having.get, self.none
-        # Equal so far; one letter replaced; one of ``word`` missing in them; one more in them.
-        equal, replaced, fewer, more = self.all, none, none, self.all
-        before, here = none, having((0, word[0]), none)
+        # Equal so far; one letter replaced so far; one more so far.
+        equal, replaced, more = self.all, none, self.all
         for at, letter in enumerate(word):
-            before, here, after = having((at - 1, letter), none), having((at, letter), none), having((at + 1, letter), none)
+            here = having((at, letter), none)
             replaced = (replaced & here) | (equal & ~here)
-            fewer = (fewer & before) | equal
             equal = equal & here
-            more = (more & after) | equal
-        size, lengths = len(word), self.lengths.get
-        found = (replaced & lengths(size, none)) | (fewer & lengths(size - 1, none)) | (more & lengths(size + 1, none))
+            more = (more & having((at + 1, letter), none)) | equal
+        found = (replaced & self.lengths.get(len(word), none)) | (more & self.lengths.get(len(word) + 1, none))
         return np.flatnonzero(np.unpackbits(found.view(np.uint8), bitorder="little")) if found.any() else found[:0]
 
 
-def near_words(words: list[str]) -> Iterator[tuple[int, int]]:
-    """All pairs of places in ``words``, both ways, whose words are one letter apart.
+def near_words(words: list[str], looking: list[bool]) -> Iterator[tuple[int, int]]:
+    """Pairs of places in ``words`` whose words are one letter apart.
 
-    The index is built for words of similar length at a time, which bounds its memory.
+    Each word that is ``looking`` finds those of its length, and longer ones, which also find
+    it. The index is built for words of similar length at a time, which bounds its memory.
     """
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     low = 0
     while low < len(order):
-        longest = len(words[order[low]])
         high = low + 1
         while high < len(order) and (high + 1 - low) * len(words[order[high]]) <= INDEX_LETTERS:
             high += 1
         block = order[low:high]
         index, least, longest = BitSlices([words[i] for i in block]), len(words[block[0]]), len(words[block[-1]])
         for i, word in enumerate(words):
-            if least - 1 <= len(word) <= longest + 1:
-                yield from ((i, block[j]) for j in index.one_apart(word).tolist())
+            if looking[i] and least - 1 <= len(word) <= longest:
+                for j in index.one_apart(word).tolist():
+                    yield i, block[j]
+                    if len(words[block[j]]) > len(word):
+                        yield block[j], i
         low = high
 
 
@@ -92,30 +93,37 @@ def word_counts(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count:
 
 
 def _halves() -> Column:
-    """Hashes of the halves that a word can share with one a letter away.
+    """The hashed halves that a word can share with one a letter away, and whether it looks there.
 
-    A half is that of the shorter of the two words, which may be this one or a letter shorter.
+    A half is that of the shorter of the two words, which looks for the other.
     """
-    def pair(shorter: Column) -> list[Column]:
+    def pair(shorter: Column, looks: bool) -> list[Column]:
         first = F.floor(shorter / 2).cast("int")
         last = shorter - first
-        return [F.xxhash64(F.lit("first"), shorter, F.substr("word", F.lit(1), first)),
-                F.xxhash64(F.lit("last"), shorter, F.substr("word", F.length("word") - last + 1, last))]
+        return [F.struct(half.alias("half"), F.lit(looks).alias("looks")) for half in (
+            F.xxhash64(F.lit("first"), shorter, F.substr("word", F.lit(1), first)),
+            F.xxhash64(F.lit("last"), shorter, F.substr("word", F.length("word") - last + 1, last)))]
 
-    return F.array(*pair(F.length("word")), *pair(F.length("word") - 1))
+    return F.array(*pair(F.length("word"), True), *pair(F.length("word") - 1, False))
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """``word, near, near_n``: for each of the distinct ``words(word, n)`` those one letter apart."""
     bins = max(1, -(-4 * words.count() // BIN_WORDS))
-    dealt = words.withColumn("half", F.explode(_halves())).select("word", "n", F.pmod("half", F.lit(bins)).alias("bin")).distinct()
+    dealt = stored(words.select("word", "n", F.inline(_halves())).groupBy("word", "n", F.pmod("half", F.lit(bins)).alias("bin"))
+                   .agg(F.max("looks").alias("looks")), "bins")
+    # All parts of a large bin index all of its words, and each looks up its share of them.
+    parts = stored(dealt.groupBy("bin").agg(F.ceil(F.count("*") / (2 * BIN_WORDS)).cast("int").alias("parts")), "parts")
+    own = F.pmod(F.xxhash64("word"), F.col("parts"))
+    shared = (dealt.join(broadcast_if_small(parts), "bin").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("bin", "part", "word", "n", (F.col("looks") & (F.col("part") == own)).alias("looks")))
 
     def search(group: pa.Table) -> pa.Table:
-        pairs = np.array(list(near_words(group["word"].to_pylist())), np.int64).reshape(-1, 2)
+        pairs = np.array(list(near_words(group["word"].to_pylist(), group["looks"].to_pylist())), np.int64).reshape(-1, 2)
         near = group.take(pa.array(pairs[:, 1]))
         return pa.table({"word": group["word"].take(pa.array(pairs[:, 0])), "near": near["word"], "near_n": near["n"]})
 
-    return dealt.groupBy("bin").applyInArrow(search, "word string, near string, near_n long").distinct()
+    return shared.groupBy("bin", "part").applyInArrow(search, "word string, near string, near_n long").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:

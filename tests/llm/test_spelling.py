@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from scorewright.llm import spelling
 from scorewright.llm.spelling import near_words, spelling_variants
 
 
@@ -27,7 +28,7 @@ def test_near_words_are_those_one_letter_apart(seed):
     words = {"".join(dice.choice("abé") for _ in range(dice.randint(1, 9))) for _ in range(300)} | {"x" * 3000, "x" * 3001, "x" * 3003}
     words = sorted(words)
     expected = {(i, j) for i, a in enumerate(words) for j, b in enumerate(words) if i != j and abs(len(a) - len(b)) < 2 and one_apart(a, b)}
-    found = list(near_words(words))
+    found = list(near_words(words, [True] * len(words)))
     assert set(found) == expected and len(found) == len(expected)
 
 
@@ -47,8 +48,9 @@ def plain(texts: list[str | None]) -> dict:
     return {w: (form[w], root(w), n, len(near[w]), counts[form[w]] if form[w] else None) for w, n in counts.items()}
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_equals_a_comparison_of_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, bin_words", [(0, 30_000), (1, 30_000), (2, 3)])
+def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, seed, bin_words):
+    monkeypatch.setattr(spelling, "BIN_WORDS", bin_words)
     dice = random.Random(seed)
     words, n = [], 6000
     for base in ("Strasse", "garçonÉ", "letters", "ababababab"):
