@@ -57,11 +57,16 @@ def lookback_columns(value: str, windows=DEFAULT_WINDOWS, stats=DEFAULT_STATS,
     return columns
 
 
-def lookback_stats(monthly: DataFrame, value: str, windows=DEFAULT_WINDOWS,
+def lookback_stats(monthly: DataFrame, value: str | tuple[str, ...], windows=DEFAULT_WINDOWS,
                    stats=DEFAULT_STATS, present: Column | None = None,
-                   key: str = "application_id") -> DataFrame:
-    """One row per key with a present row in the widest window; see module doc."""
+                   key: str | tuple[str, ...] = "application_id") -> DataFrame:
+    """One row per key with a present row in the widest window; see module doc.
+
+    Several values are summarised at once. With several key columns, rows whose keys are
+    null in the same columns form one group.
+    """
+    values, keys = ((x,) if isinstance(x, str) else x for x in (value, key))
     widest = max(window_months(n) for n in windows)
     present_col = F.lit(True) if present is None else present
     rows = monthly.where(present_col & F.col("age").between(0, widest))
-    return rows.groupBy(key).agg(*lookback_columns(value, windows, stats, present))
+    return rows.groupBy(*keys).agg(*[c for v in values for c in lookback_columns(v, windows, stats, present)])

@@ -81,6 +81,12 @@ PROFILE_COUNT_SCHEMA = T.StructType([T.StructField("ReferenceYear", _S)])
 HISTORY_KEY = "CreditHistory"
 
 
+def _elements(after: str) -> Column:
+    """Elements of the list that the payload and ``after`` make, read as plain JSON; null if none."""
+    text = F.concat(F.lit("["), "payload", F.lit(after))
+    return F.size(F.from_json(text, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Adds ``doc``, ``valid``, ``customer_id``, ``disbursed_time``, ``history_text``,
     ``history`` (its kind) and ``reason`` (why the request cannot be scored).
@@ -94,8 +100,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     d = F.col("doc")
     valid = (d.isNotNull()
              & (d["_corrupt_record"].isNull() | F.json_object_keys("payload").isNotNull())
-             # As the only element of a list, so nothing follows the object.
-             & (F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")) == 1))
+             # One element of a list with and without a second, so nothing follows the object.
+             & (_elements("]") == 1) & (_elements(",0]") == 2))
     ci = d["pcb_info"]["pcb_output"]["CI_Req_Output"]
     text = ci[HISTORY_KEY]
     trimmed = F.ltrim(text)
