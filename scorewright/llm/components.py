@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.storage import stored
+from scorewright.llm.storage import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = large.join(least, "a")
         small = joined.select("b", "least").where("b <> least").union(joined.select("a", "least")).toDF("a", "b").distinct()
         new = stored(small, "links")
-        if new.exceptAll(links).isEmpty() and links.exceptAll(new).isEmpty():
-            break
+        settled = new.exceptAll(links).isEmpty() and links.exceptAll(new).isEmpty()
+        discard(links)
         links = new
+        if settled:
+            break
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select("b", "b")).distinct()

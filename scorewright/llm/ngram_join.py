@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.columns import once, text_key
 from scorewright.llm.components import connected_components
-from scorewright.llm.storage import stored
+from scorewright.llm.storage import broadcast_if_small, discard, stored
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes, word_hashes
 
 #: Larger groups are joined part by part, every part with every other.
@@ -173,12 +173,17 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *parts]))],
                 ["doc_id", "text_key", "key", "n_shingles", "parts"])
 
-    keyed = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text").mapInArrow(
-        describe, "doc_id long, text_key long, key long, n_shingles long, parts array<long>"), "sets")
+    described = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text").mapInArrow(
+        describe, "doc_id long, text_key long, key long, n_shingles long, parts array<long>"), "described-sets")
+    keyed = stored(described.drop("parts"), "sets")
     full = keyed.where("n_shingles > 0")
-    parts = full.select("key", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
-    groups = connected_components(parts.join(shared, "part").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    # Few parts are in two different sets, so only those meet the sets again.
+    parts = described.select("key", F.explode("parts").alias("part"))
+    shared = stored(parts.groupBy("part").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                    .where("least <> most").drop("most"), "shared-parts")
+    groups = connected_components(parts.join(broadcast_if_small(shared), "part").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    discard(described)
+    discard(shared)
 
     # One document for each set, dealt to the parts of its group that it is compared in.
     chosen = (full.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from scorewright.session import shared_folder
 BROADCAST_BYTES = 128 << 20
 #: What a row of a broadcast table takes besides its values.
 _ROW_BYTES = 48
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -26,7 +28,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     frame.write.parquet(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Deletes a ``stored`` table that nothing will read again."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
