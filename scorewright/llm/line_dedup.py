@@ -105,11 +105,11 @@ def _held(keys: DataFrame, name: str) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_KEYS else table
 
 
-def _near_repeats(docs: DataFrame, index: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_repeats(index: DataFrame, firsts: DataFrame) -> DataFrame:
     """``hash`` of the distinct lines that are one word away from an earlier line."""
-    shared = (index.select("hash", F.explode("halves").alias("half"))
+    shared = (index.select("hash", F.explode("halves.half").alias("half"))
               .groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high"))
-    partnered = (_lines(docs).select("at", "words", "n", "hash", F.inline(_halves()))
+    partnered = (index.select("words", "n", "hash", F.inline("halves"))
                  .join(_held(shared.select("half"), "halves"), "half", "left_semi"))
     many = F.when(F.col("n") > TEXT_WORDS + 1, _hashes_without_one("words"))
     variants = stored(partnered.select("*", once(many).alias("many")).withColumn("gap", F.explode(F.sequence("low", "high")))
@@ -131,7 +131,7 @@ def _near_repeats(docs: DataFrame, index: DataFrame, firsts: DataFrame) -> DataF
 
     pairs = stored(replaced.union(inserted).dropDuplicates(["late", "early"]), "pairs")
     wanted = pairs.select(F.explode(F.array("late", "early")).alias("hash")).distinct()
-    texts = _lines(docs).join(_held(wanted, "wanted"), "hash", "left_semi").groupBy("hash").agg(F.min("words").alias("words"))
+    texts = index.select("hash", "words").join(_held(wanted, "wanted"), "hash", "left_semi").groupBy("hash").agg(F.min("words").alias("words"))
     late, early = (texts.select(F.col("hash").alias(side), F.col("words").alias(f"{side}_words")) for side in ("late", "early"))
     without = {side: _without(f"{side}_words", _word_count(F.col(f"{side}_words"))) for side in ("late", "early")}
     return (pairs.join(late, "late").join(early, "early")
@@ -145,9 +145,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``line`` counts from 0 and includes blank lines, which never repeat anything. Null
     ids sort first. Rows that repeat a document, id and text, count as one document.
     """
-    index = stored(_lines(docs).select("at", "hash", F.transform(_halves(), lambda h: h["half"]).alias("halves")), "lines")
+    index = stored(_lines(docs).withColumn("halves", _halves()), "lines")
     firsts = index.groupBy("hash").agg(F.min("at").alias("first"))
-    near = _near_repeats(docs, index, firsts).withColumn("near", F.lit(True))
+    near = _near_repeats(index, firsts).withColumn("near", F.lit(True))
     return (index.select("hash", "at").join(firsts.join(near, "hash", "left"), "hash")
             .where(F.col("near").isNotNull() | ~F.col("at").eqNullSafe(F.col("first")))
             .select("at.*").distinct())
