@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.columns import once, text_key
-from scorewright.llm.storage import stored
+from scorewright.llm.storage import discard, stored
 
 MIN_WORDS = 5
 #: More words than this are hashed one by one, so that a hash without one of them needs no text.
@@ -130,6 +130,7 @@ def _near_repeats(index: DataFrame, firsts: DataFrame) -> DataFrame:
                              F.when(whole_first, F.col("key")).otherwise(F.col("hash")).alias("early"), "gap")
 
     pairs = stored(replaced.union(inserted).dropDuplicates(["late", "early"]), "pairs")
+    discard(variants)
     wanted = pairs.select(F.explode(F.array("late", "early")).alias("hash")).distinct()
     texts = index.select("hash", "words").join(_held(wanted, "wanted"), "hash", "left_semi").groupBy("hash").agg(F.min("words").alias("words"))
     late, early = (texts.select(F.col("hash").alias(side), F.col("words").alias(f"{side}_words")) for side in ("late", "early"))
@@ -148,9 +149,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     index = stored(_lines(docs).withColumn("halves", _halves()), "lines")
     firsts = index.groupBy("hash").agg(F.min("at").alias("first"))
     near = _near_repeats(index, firsts).withColumn("near", F.lit(True))
-    return (index.select("hash", "at").join(firsts.join(near, "hash", "left"), "hash")
-            .where(F.col("near").isNotNull() | ~F.col("at").eqNullSafe(F.col("first")))
-            .select("at.*").distinct())
+    found = stored(index.select("hash", "at").join(firsts.join(near, "hash", "left"), "hash")
+                   .where(F.col("near").isNotNull() | ~F.col("at").eqNullSafe(F.col("first")))
+                   .select("at.*").distinct(), "repeated-lines")
+    discard(index)
+    return found
 
 
 def _removed_by_document(docs: DataFrame) -> DataFrame:

@@ -182,8 +182,7 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shared = stored(parts.groupBy("part").agg(F.min("key").alias("least"), F.max("key").alias("most"))
                     .where("least <> most").drop("most"), "shared-parts")
     groups = connected_components(parts.join(broadcast_if_small(shared), "part").select(F.col("key").alias("a"), F.col("least").alias("b")))
-    discard(described)
-    discard(shared)
+    discard(described, shared)
 
     # One document for each set, dealt to the parts of its group that it is compared in.
     chosen = (full.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))

@@ -33,10 +33,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def discard(table: DataFrame) -> None:
-    """Deletes a ``stored`` table that nothing will read again."""
-    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
-    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+def discard(*tables: DataFrame) -> None:
+    """Deletes ``stored`` tables that nothing will read again.
+
+    Collecting garbage then lets Spark delete the shuffle files behind them as well, which
+    would otherwise fill the executors' disks until the JVM happens to do so.
+    """
+    for table in tables:
+        jvm, configuration = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+        path.getFileSystem(configuration).delete(path, True)
+    jvm.System.gc()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
