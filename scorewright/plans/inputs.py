@@ -34,12 +34,18 @@ class BureauInputs:
     profiles: DataFrame
 
 
-def bureau_inputs(spark: SparkSession, folder: str) -> BureauInputs:
+def typed_inputs(applications: DataFrame, summaries: DataFrame, contracts: DataFrame,
+                 profiles: DataFrame) -> BureauInputs:
     """The four bureau tables, typed and partitioned by application."""
-    apps = tables.applications(spark, folder).select(KEY, "customer_id", "as_of")
     return BureauInputs(
-        applications=by_application(apps),
-        summary_items=typed_summary_items(tables.summaries(spark, folder)),
-        contracts=by_application(typed_contracts(tables.contracts(spark, folder))),
-        profiles=by_application(cast_profile_measures(tables.profiles(spark, folder))),
+        applications=by_application(applications.select(KEY, "customer_id", "as_of")),
+        summary_items=typed_summary_items(summaries),
+        contracts=by_application(typed_contracts(contracts)),
+        profiles=by_application(cast_profile_measures(profiles)),
     )
+
+
+def bureau_inputs(spark: SparkSession, folder: str) -> BureauInputs:
+    """As ``typed_inputs``, for the tables in ``folder``."""
+    return typed_inputs(*(read(spark, folder) for read in (
+        tables.applications, tables.summaries, tables.contracts, tables.profiles)))

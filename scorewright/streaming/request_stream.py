@@ -168,8 +168,26 @@ def ingested_tables(spark: SparkSession, output: str) -> dict:
             for name in INGEST_TABLES}
 
 
-def _stream_folder(spark: SparkSession, name: str, source: str) -> str:
-    return job_folder(spark, name, source=source)
+def _stream_folder(spark: SparkSession, name: str, source: str, file_glob: str) -> str:
+    """Where the job goes on for the request files of ``source``.
+
+    A stream never reads a file twice, so it would miss a file that was replaced under its
+    name. When a file that an earlier run found has changed or is gone, the job starts
+    afresh in a folder of its own; new files alone are added to the earlier results.
+    """
+    root = job_folder(spark, name, source=source)
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(os.path.join(source, file_glob)).select("path", "modificationTime", "length"))
+    run = 0
+    try:
+        known = spark.read.parquet(os.path.join(root, "files"))
+        run = known.agg(F.max("run")).first()[0]
+        run += not known.where(F.col("run") == run).drop("run").exceptAll(found).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    _write(found, os.path.join(root, "files", f"run={run}"))
+    return os.path.join(root, f"run-{run}")
 
 
 def score_request_stream_job(spark: SparkSession, folder: str,
@@ -178,10 +196,10 @@ def score_request_stream_job(spark: SparkSession, folder: str,
     """Scores the folder's requests as a stream until all are processed; returns responses.
 
     The output and checkpoint live under the shared folder, keyed by the
-    source folder, so a rerun resumes from the checkpoint.
+    source folder, so a rerun resumes from the checkpoint, unless files were replaced.
     """
     card = load_scorecard(spark, folder)
-    root = _stream_folder(spark, "request_stream", folder)
+    root = _stream_folder(spark, "request_stream", folder, file_glob)
     stream = read_request_stream(spark, folder, file_glob, max_files_per_trigger)
     query = start_request_scoring(stream, card, os.path.join(root, "output"),
                                   os.path.join(root, "checkpoint"), {"availableNow": True})
@@ -193,7 +211,7 @@ def ingest_request_stream_job(spark: SparkSession, folder: str,
                               file_glob: str = "credit_requests*.parquet",
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingests the folder's requests as a stream until all are processed; returns counts."""
-    root = _stream_folder(spark, "ingest_stream", folder)
+    root = _stream_folder(spark, "ingest_stream", folder, file_glob)
     stream = read_request_stream(spark, folder, file_glob, max_files_per_trigger)
     query = start_request_ingest(stream, os.path.join(root, "output"),
                                  os.path.join(root, "checkpoint"), {"availableNow": True})

@@ -113,3 +113,20 @@ def test_registered_stream_reads_a_folder_of_part_files(spark, tmp_path):
     stream = rs.score_request_stream_job(spark, str(tmp_path)).drop("received_at")
     assert batch.count() > 0
     assert_same_rows([tuple(r) for r in stream.select(*batch.columns).collect()], [tuple(r) for r in batch.collect()])
+
+
+@pytest.mark.parametrize("job, batch_job", [(rs.score_request_stream_job, request_jobs.score_request_batch_job),
+                                            (rs.ingest_request_stream_job, request_jobs.ingest_requests_to_tables_job)])
+def test_a_replaced_table_is_read_afresh_and_new_files_are_added(spark, tmp_path, job, batch_job):
+    folder = str(tmp_path)
+    for name in ("scorecard_bins", "scorecard_coefficients"):
+        os.symlink(os.path.join(data_dir("sf0.01"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "credit_requests.parquet"))
+    target = os.path.join(folder, "credit_requests.parquet")
+    for part in (table.slice(0, 4), table.slice(2, 7)):
+        pq.write_table(part, target)
+        assert_same_rows([tuple(r) for r in job(spark, folder).collect()], [tuple(r) for r in batch_job(spark, folder).collect()])
+    pq.write_table(table.slice(9), os.path.join(folder, "credit_requests_2.parquet"))
+    both = job(spark, folder).collect()
+    pq.write_table(table.slice(2), target)
+    assert_same_rows([tuple(r) for r in both], [tuple(r) for r in batch_job(spark, folder).collect()])
