@@ -110,11 +110,25 @@ class _Tree:
             sizes = [self.sizes[i] for i in members]
             self.nodes.append((run, end, parents[node], last[node], min(sizes), max(sizes), ending))
 
-    def similar(self, held: np.ndarray, size: int, percent: int) -> Iterator[int]:
-        """The sets similar to the one of ``size`` n-grams that ``held`` marks."""
+    def common(self, groups: list[int]) -> np.ndarray:
+        """For each node the group that all sets below it are in, or -1 if they are in several."""
+        ordered = np.array([groups[i] for node in self.nodes for i in node[-1]])
+        first = np.cumsum([0, *(len(node[-1]) for node in self.nodes)])
+        changes = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
+        last = first[[node[3] for node in self.nodes]] - 1
+        return np.where(changes[last] == changes[first[:-1]], ordered[first[:-1]], -1)
+
+    def similar(self, held: np.ndarray, size: int, percent: int, settled: list[bool]) -> Iterator[int]:
+        """The sets similar to the one of ``size`` n-grams that ``held`` marks.
+
+        What is below a ``settled`` node is left out.
+        """
         overlaps, node = [0] * len(self.nodes), 0
         while node < len(self.nodes):
             run, depth, parent, after, least, most, ending = self.nodes[node]
+            if settled[node]:
+                node = after
+                continue
             overlap = (overlaps[parent] if parent >= 0 else 0) + int(np.count_nonzero(held[run]))
             overlaps[node] = overlap
             reach = overlap + min(most - depth, size - overlap)
@@ -127,31 +141,70 @@ class _Tree:
             node += 1
 
 
-def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets whose Jaccard similarity is at least ``percent``.
+class _Roots:
+    """Groups of numbers that grow together."""
 
-    A pair whose sets are already connected may be left out.
-    """
-    root = list(range(len(sets)))
+    def __init__(self, size: int):
+        self.root = list(range(size))
 
-    def find(i: int) -> int:
+    def find(self, i: int) -> int:
+        root = self.root
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
+    def join(self, i: int, j: int) -> bool:
+        """Whether the two were in different groups until now."""
+        a, b = self.find(i), self.find(j)
+        self.root[a] = b
+        return a != b
+
+
+def _may_be_similar(sets: list[np.ndarray], percent: int) -> list[list[int]]:
+    """Groups of ordered sets; similar sets are in the same one.
+
+    Two similar sets have an n-gram in common even among their first few, which are the
+    rarest. A passage that many documents share is common, so it brings none together.
+    """
+    firsts = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
+    grams, owners = np.concatenate(firsts), np.repeat(np.arange(len(sets)), [len(f) for f in firsts])
+    order = np.argsort(grams, kind="stable")
+    at = np.flatnonzero(grams[order][1:] == grams[order][:-1])
+    roots, groups = _Roots(len(sets)), {}
+    for i, j in zip(owners[order][at].tolist(), owners[order][at + 1].tolist()):
+        roots.join(i, j)
+    for i in range(len(sets)):
+        groups.setdefault(roots.find(i), []).append(i)
+    return [group for group in groups.values() if len(group) > 1]
+
+
+def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose Jaccard similarity is at least ``percent``.
+
+    A pair whose sets are already connected may be left out.
+    """
     links: list[tuple[int, int]] = []
     if len(sets) < 2:
         return links
-    known, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    numbered = np.split(flat, np.cumsum([len(s) for s in sets])[:-1])
-    tree, held = _Tree(numbered), np.zeros(len(known), bool)
-    for i, own in enumerate(numbered):
-        held[own] = True
-        for j in tree.similar(held, len(own), percent):
-            if (a := find(i)) != (b := find(j)):
-                root[a] = b
-                links.append((i, j))
-        held[own] = False
+    known, flat, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(known), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(known))
+    numbered = [np.sort(s) for s in np.split(rank[flat], np.cumsum([len(s) for s in sets])[:-1])]
+    held = np.zeros(len(known), bool)
+    for group in _may_be_similar(numbered, percent):
+        tree, roots = _Tree([numbered[i] for i in group]), _Roots(len(group))
+        common, stale = tree.common(roots.root), False
+        for i, own in enumerate(group):
+            if stale:
+                common, stale = tree.common([roots.find(j) for j in range(len(group))]), False
+            # Sets that are connected already need no comparison.
+            settled = (common == roots.find(i)).tolist()
+            held[numbered[own]] = True
+            for j in tree.similar(held, len(numbered[own]), percent, settled):
+                if roots.join(i, j):
+                    links.append((own, group[j]))
+                    stale = True
+            held[numbered[own]] = False
     return links
 
 

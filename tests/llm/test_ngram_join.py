@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from scorewright.llm import ngram_join
-from scorewright.llm.ngram_join import keep_one_of_each, near_duplicates
+from scorewright.llm.ngram_join import join_sets, keep_one_of_each, near_duplicates
 
 SCHEMA = "doc_id long, text string"
 
@@ -51,3 +52,24 @@ def test_one_of_each_group_stays_with_odd_rows(spark):
     docs = spark.createDataFrame(kept + copies, "doc_id long, text string, root string")
     assert sorted(map(str, map(tuple, keep_one_of_each(docs).collect()))) == sorted(map(str, kept))
     assert keep_one_of_each(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_links_connect_exactly_the_similar_sets(seed):
+    dice = random.Random(seed)
+    bases, sets = [set(dice.sample(range(1, 60), dice.randint(1, 25))) for _ in range(6)], []
+    while len(sets) < 40:
+        own = dice.choice(bases) ^ {dice.randrange(1, 60) for _ in range(dice.randint(0, 3))}
+        sets += [own] if own else []
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and 100 * len(a & b) >= 80 * len(a | b)}
+    links = join_sets([np.sort(np.array(list(s), np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for s in sets], 80)
+
+    def groups(pairs):
+        least, before = list(range(len(sets))), None
+        while least != before:
+            before = list(least)
+            for i, j in pairs:
+                least[i] = least[j] = min(least[i], least[j])
+        return least
+
+    assert set(links) <= similar and groups(links) == groups(similar)
