@@ -10,6 +10,7 @@ from scorewright.operators import customers, monthly
 from scorewright.operators.audit import extract_audit
 from scorewright.operators.lookback import lookback_stats
 from scorewright.operators.measures import cast_profile_measures
+from scorewright.operators.outcomes import application_outcomes, loan_group_migration
 from scorewright.operators.profiles import with_period
 from scorewright.operators.stability import stability
 from scorewright.plans.extract_jobs import feature_table, load_scorecard
@@ -63,3 +64,13 @@ def overdraft_lookback_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def instalment_lookback_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly instalment payments over the 3, 6 and 9 month windows, six statistics each."""
     return _family_stats(spark, folder, monthly.INSTALMENT, "ins_mthly_pmt", "instalment_rows")
+
+
+def application_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The worst loan group of each applicant in the twelve months after the application."""
+    return application_outcomes(tables.applications(spark, folder), tables.profiles(spark, folder))
+
+
+def loan_group_migration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of contracts between loan groups from one month to the next."""
+    return loan_group_migration(tables.profiles(spark, folder))

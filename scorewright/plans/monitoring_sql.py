@@ -84,3 +84,17 @@ FROM ({extract.MONTHLY_PANEL_SQL}) WHERE {present} AND age BETWEEN 0 AND 10 GROU
 
 OVERDRAFT_LOOKBACK_STATS_SQL = _panel_statistics("od_utl_rate", "od_lmt IS NOT NULL")
 INSTALMENT_LOOKBACK_STATS_SQL = _panel_statistics("ins_mthly_pmt", "ins_mthly_pmt IS NOT NULL")
+
+APPLICATION_OUTCOMES_SQL = f"""WITH {extract.TYPED_PROFILES}
+SELECT a.application_id, a.customer_id, a.as_of, count(DISTINCT tp.period) AS observed_months, max(status) AS worst_group,
+  min(tp.period) FILTER (WHERE status >= 3) AS first_bad_month, max(status) >= 3 AS bad
+FROM loan_applications a LEFT JOIN tp ON tp.customer_id = a.customer_id AND status IS NOT NULL
+  AND date_diff('month', a.as_of::DATE, tp.period) BETWEEN 1 AND 12
+GROUP BY a.application_id, a.customer_id, a.as_of"""
+
+LOAN_GROUP_MIGRATION_SQL = f"""WITH {extract.TYPED_PROFILES},
+worst AS (SELECT application_id, family, contract_code, period, max(status) AS loan_group FROM tp
+  WHERE contract_code IS NOT NULL AND period IS NOT NULL AND status IS NOT NULL GROUP BY ALL),
+moves AS (SELECT b.period AS month, family, a.loan_group AS from_group, b.loan_group AS to_group, count(*) AS contracts
+  FROM worst a JOIN worst b USING (application_id, family, contract_code) WHERE b.period = a.period + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT month, family, from_group, to_group, contracts, contracts / sum(contracts) OVER (PARTITION BY month, family, from_group) AS share FROM moves"""

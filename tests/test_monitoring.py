@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorewright.operators import customers
 from scorewright.operators.audit import extract_audit
 from scorewright.operators.lookback import lookback_stats
+from scorewright.operators.outcomes import application_outcomes, loan_group_migration
 from scorewright.operators.scorecard import FeatureBins, Scorecard
 from scorewright.operators.stability import stability
 from scorewright.plans import monitoring_jobs as jobs
@@ -20,6 +21,8 @@ from tests.conftest import assert_same_rows, data_dir, duck
 TABLES_ONLY = {
     "bureau_extract_audit": (jobs.bureau_extract_audit_job, sql.BUREAU_EXTRACT_AUDIT_SQL),
     "contract_lookback_stats": (jobs.contract_lookback_stats_job, sql.CONTRACT_LOOKBACK_STATS_SQL),
+    "application_outcomes": (jobs.application_outcomes_job, sql.APPLICATION_OUTCOMES_SQL),
+    "loan_group_migration": (jobs.loan_group_migration_job, sql.LOAN_GROUP_MIGRATION_SQL),
     "overdraft_lookback_stats": (jobs.overdraft_lookback_stats_job, sql.OVERDRAFT_LOOKBACK_STATS_SQL),
     "instalment_lookback_stats": (jobs.instalment_lookback_stats_job, sql.INSTALMENT_LOOKBACK_STATS_SQL),
 }
@@ -121,3 +124,16 @@ def test_null_codes_form_one_group(spark):
     assert set(found) == {None}
 
 
+
+
+def test_outcomes_and_moves_by_hand(spark):
+    applications = spark.createDataFrame([(1, "a", dt.datetime(2024, 1, 31)), (2, "a", dt.datetime(2023, 12, 1)), (3, "a", None), (4, "b", dt.datetime(2024, 1, 1))],
+                                         "application_id long, customer_id string, as_of timestamp_ntz")
+    months = spark.createDataFrame([
+        (1, "a", "card", "K", "2024", "1", "5"), (1, "a", "card", "K", "2024", "2", "1"), (9, "a", "card", "K", "2025", "01", "3"), (1, "a", "card", "K", "2024", "2", "2"),
+        (1, "a", "card", "K", "2024", "4", "2"), (1, "a", "card", None, "2024", "3", "4"), (1, "a", "card", "L", "2024", "1", "5"), (1, "a", "card", "L", "2024", "2", "5")],
+        "application_id long, customer_id string, family string, contract_code string, reference_year string, reference_month string, status string")
+    found = {r.application_id: tuple(r)[3:] for r in application_outcomes(applications, months).collect()}
+    assert found == {1: (4, 5.0, dt.date(2024, 2, 1), True), 2: (4, 5.0, dt.date(2024, 1, 1), True), 3: (0, None, None, None), 4: (0, None, None, None)}
+    moves = sorted(map(tuple, loan_group_migration(months).collect()))
+    assert moves == [(dt.date(2024, 2, 1), "card", 5.0, 2.0, 1, 0.5), (dt.date(2024, 2, 1), "card", 5.0, 5.0, 1, 0.5)]
