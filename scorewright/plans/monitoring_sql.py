@@ -98,3 +98,14 @@ worst AS (SELECT application_id, family, contract_code, period, max(status) AS l
 moves AS (SELECT b.period AS month, family, a.loan_group AS from_group, b.loan_group AS to_group, count(*) AS contracts
   FROM worst a JOIN worst b USING (application_id, family, contract_code) WHERE b.period = a.period + INTERVAL 1 MONTH GROUP BY ALL)
 SELECT month, family, from_group, to_group, contracts, contracts / sum(contracts) OVER (PARTITION BY month, family, from_group) AS share FROM moves"""
+
+SCORECARD_BACKTEST_SQL = f"""WITH outcomes AS ({APPLICATION_OUTCOMES_SQL}), odds AS ({extract.PREDICT_PROBABILITY_SQL}), scores AS ({extract.SCALE_SCORE_SQL}),
+rated AS (SELECT date_trunc('month', as_of)::DATE AS month, bad, probability, score
+  FROM outcomes JOIN odds USING (application_id) JOIN scores USING (application_id) WHERE bad IS NOT NULL),
+pairs AS (SELECT b.month, avg(CASE WHEN b.score < g.score THEN 1.0 WHEN b.score = g.score THEN 0.5 ELSE 0.0 END) AS auc
+  FROM rated b JOIN rated g ON b.month = g.month AND b.bad AND NOT g.bad GROUP BY b.month),
+shares AS (SELECT s.month, s.score, avg((r.score <= s.score)::INT) FILTER (WHERE r.bad) - avg((r.score <= s.score)::INT) FILTER (WHERE NOT r.bad) AS distance
+  FROM (SELECT DISTINCT month, score FROM rated) s JOIN rated r ON r.month = s.month GROUP BY ALL)
+SELECT month, count(*) AS applications, count(*) FILTER (WHERE bad) AS bads, sum(probability) AS expected_bads,
+  (SELECT auc FROM pairs p WHERE p.month = r.month) AS auc, (SELECT max(abs(distance)) FROM shares s WHERE s.month = r.month) AS ks
+FROM rated r GROUP BY month"""
