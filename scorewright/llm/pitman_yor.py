@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.columns import text_key
-from scorewright.llm.storage import stored
+from scorewright.llm.storage import discard, stored
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes, word_hashes
 
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -43,31 +43,33 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["row", "learned", "context", "word", "n"])
 
 
-def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """How many tables the customers of each word take, one customer after the other.
 
     ``others`` are the restaurant's tables for other words, ``base`` is what its parent gives the word.
-    From the hundredth customer on, groups of a hundredth of those seated sit down at once.
+    ``draws`` are 64-bit hashes that decide every seat of their word, whatever rows come with it.
+    From the hundredth customer on, groups of a hundredth of those seated sit down at once; they
+    take the number of new tables to be expected of them, rounded up or down at random.
     """
     tables, seated = np.minimum(customers, 1).astype(float), 1
-    random = np.random.default_rng(keys[:8].view(np.uint64) if len(keys) else 0)
+    draws = draws.view(np.uint64)
     waiting = np.flatnonzero(customers > seated)
     while len(waiting):
         group = np.minimum(1 + seated // 100, customers[waiting] - seated).astype(np.int64)
         own = tables[waiting]
         new = (STRENGTH + DISCOUNT * (others[waiting] + own)) * base[waiting]
-        tables[waiting] += random.binomial(group, new / (new + seated - DISCOUNT * own))
+        chance = (mixed(draws[waiting] + np.uint64(seated)) >> np.uint64(11)) * 2.0 ** -53
+        tables[waiting] += np.floor(group * (new / (new + seated - DISCOUNT * own)) + chance)
         seated += 1 + seated // 100
         waiting = waiting[customers[waiting] > seated]
     return tables
 
 
 def _seated(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` and new ``tables`` for ``rows`` with customers, others and base."""
+    """``columns`` and new ``tables`` for ``rows`` with customers, others, base and draw."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = [batch[c].to_numpy() for c in ("customers", "others", "base")]
-            tables = seat(*numbers, mixed(batch["word"].to_numpy().view(np.uint64)).view(np.int64))
+            tables = seat(*(batch[c].to_numpy() for c in ("customers", "others", "base", "draw")))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(tables)], [*columns, "tables"])
 
     return rows.mapInArrow(run, ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in columns) + ", tables double")
@@ -84,8 +86,8 @@ def score_texts(docs: DataFrame, learned: Column, rounds: int = 2) -> DataFrame:
                         F.coalesce(learned, F.lit(False)).alias("learned"), "text")
     pairs = keyed.mapInArrow(_pairs, "row struct<doc_id: long, text_key: long>, learned boolean, context long, word long, n long")
     seats = stored(pairs.where("learned").groupBy("context", "word").agg(F.sum("n").cast("double").alias("customers"))
-                   .withColumn("tables", F.lit(1.0)).withColumn("own", F.array().cast("array<double>")), "seats")
-    words = seats.groupBy("word").agg(F.sum("customers").alias("known"))
+                   .withColumn("tables", F.lit(1.0)).withColumn("own", F.lit(0.0)), "seats")
+    words = stored(seats.groupBy("word").agg(F.sum("customers").alias("known")), "words")
     total = words.agg(F.coalesce(F.sum("known"), F.lit(0.0)).alias("tokens"), F.count("*").alias("words")).first()
     base = 1 / (total["words"] + 1)
 
@@ -95,7 +97,8 @@ def score_texts(docs: DataFrame, learned: Column, rounds: int = 2) -> DataFrame:
         # The shared restaurant, whose customers are the tables of all contexts.
         shared = seats.groupBy("word").agg(F.sum("tables").alias("customers"))
         size = shared.agg(F.coalesce(F.sum("customers"), F.lit(0.0)).alias("customers"), F.count("*").alias("tables")).first()
-        asked = shared.withColumn("others", F.lit(float(size["tables"] - 1))).withColumn("base", F.lit(base))
+        asked = shared.withColumn("others", F.lit(float(size["tables"] - 1))).withColumn("base", F.lit(base)).withColumn(
+            "draw", F.xxhash64("word", F.lit(number)))
         top = stored(_seated(asked, ["word", "customers"]), "shared")
         tables = top.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
         rest = (STRENGTH + DISCOUNT * tables) * base
@@ -104,15 +107,17 @@ def score_texts(docs: DataFrame, learned: Column, rounds: int = 2) -> DataFrame:
 
         held = seats.groupBy("context").agg(F.sum("customers").alias("all"), F.sum("tables").alias("all_tables"))
         joined = (seats.join(held, "context").join(top, "word").withColumn("others", F.col("all_tables") - F.col("tables"))
-                  .withColumnRenamed("share", "base"))
-        seats = stored(_seated(joined, ["context", "word", "customers", "own", "all"]).withColumn(
-            "own", F.concat("own", F.array((F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("all"))))), f"seats-{number}").drop("all")
-        back = seats.groupBy("context").agg(((STRENGTH + DISCOUNT * F.sum("tables")) / (STRENGTH + F.sum("customers"))).alias(f"back{number}"))
+                  .withColumnRenamed("share", "base").withColumn("draw", F.xxhash64("context", "word", F.lit(number))))
+        before, seats = seats, stored(_seated(joined, ["context", "word", "customers", "own", "all"]).withColumn(
+            "own", F.col("own") + (F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("all"))).drop("all"), f"seats-{number}")
+        back = stored(seats.groupBy("context").agg(
+            ((STRENGTH + DISCOUNT * F.sum("tables")) / (STRENGTH + F.sum("customers"))).alias(f"back{number}")), f"back-{number}")
+        discard(before)
         contexts = back if contexts is None else contexts.join(back, "context")
         top = top.withColumnRenamed("share", f"share{number}")
         parents = top if parents is None else parents.join(top, "word")
 
-    own = seats.select("context", "word", (F.aggregate("own", F.lit(0.0), lambda s, x: s + x) / rounds).alias("own"))
+    own = seats.select("context", "word", (F.col("own") / rounds).alias("own"))
     found = pairs.join(own, ["context", "word"], "left").join(contexts, "context", "left").join(parents.join(words, "word"), "word", "left")
     passed = sum(F.coalesce(f"back{i}", F.lit(1.0)) * F.coalesce(f"share{i}", F.lit(unknown[i])) for i in range(rounds)) / rounds
     log = F.log10(F.coalesce("own", F.lit(0.0)) + passed)

@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from scorewright.llm.pitman_yor import score_texts
+from scorewright.llm.pitman_yor import DISCOUNT, STRENGTH, score_texts, seat
 
 SCHEMA = "doc_id long, text string, known string"
 
@@ -36,6 +37,33 @@ def test_scores(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    dice = random.Random(8)
+    docs = spark.createDataFrame([(i, " ".join(f"w{min(dice.randrange(30), dice.randrange(30))}" for _ in range(40)), "x") for i in range(300)], SCHEMA)
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(dict(score_texts(docs.repartition(partitions), F.col("doc_id") % 4 != 2).select("doc_id", "score").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0].keys() == found[1].keys()
+    assert all(math.isclose(score, found[1][i], rel_tol=1e-12) for i, score in found[0].items())
+
+
+def test_groups_take_as_many_tables_as_single_customers():
+    dice, n = np.random.default_rng(1), 3000
+    expected = []
+    for _ in range(200):
+        tables = 1
+        for seated in range(1, n):
+            new = (STRENGTH + DISCOUNT * (50 + tables)) * 0.01
+            tables += dice.random() < new / (new + seated - DISCOUNT * tables)
+        expected.append(tables)
+    found = seat(np.full(2000, float(n)), np.full(2000, 50.0), np.full(2000, 0.01), dice.integers(0, 2**62, 2000))
+    assert math.isclose(found.mean(), np.mean(expected), rel_tol=0.05)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (None, None, "x")], SCHEMA)
     assert sorted(r.n_tokens for r in score_texts(docs, F.lit(False)).collect()) == [1, 3]
