@@ -199,3 +199,8 @@ def _request_statements():
 
 
 REQUEST_FEATURES_SQL, SCORE_REQUEST_BATCH_SQL = _request_statements()
+
+CURRENT_CUSTOMER_SCORES_SQL = f"""WITH scored AS ({SCORE_REQUEST_BATCH_SQL}), sent AS ({EXTRACT_APPLICATIONS_SQL})
+SELECT customer_id, request_id, as_of, probability, score, count(*) OVER (PARTITION BY customer_id) AS requests
+FROM sent JOIN scored USING (request_id) WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY as_of DESC NULLS LAST, request_id DESC) = 1"""

@@ -115,6 +115,20 @@ def _handle(output: str, batch_id: int, batch: DataFrame,
         fresh.unpersist()
 
 
+def write_batch(df: DataFrame, output: str, table: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows of an output table, replacing those of an earlier attempt."""
+    _write(df, _batch_path(output, table, batch_id))
+
+
+def start_batches(requests: DataFrame, output: str, checkpoint: str,
+                  write_outputs: Callable[[req.RequestTables, int], None], trigger: dict | None = None) -> StreamingQuery:
+    """Starts a stream that hands each micro-batch's new requests, unnested, to ``write_outputs``."""
+    writer = (requests.writeStream
+              .foreachBatch(lambda df, i: _handle(output, i, df, write_outputs))
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
 def start_request_scoring(requests: DataFrame, card: sc.Scorecard, output: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Starts scoring the streaming ``requests`` into ``<output>/responses``.
@@ -128,10 +142,7 @@ def start_request_scoring(requests: DataFrame, card: sc.Scorecard, output: str,
             scored = sc.score_features(features_of(kept), card, key=KEY)
             _write(scored, _batch_path(output, "responses", batch_id))
 
-    writer = (requests.writeStream
-              .foreachBatch(lambda df, i: _handle(output, i, df, write_outputs))
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    return start_batches(requests, output, checkpoint, write_outputs, trigger)
 
 
 def start_request_ingest(requests: DataFrame, output: str, checkpoint: str,
@@ -145,10 +156,7 @@ def start_request_ingest(requests: DataFrame, output: str, checkpoint: str,
         for name in INGEST_TABLES:
             _write(getattr(t, name), _batch_path(output, name, batch_id))
 
-    writer = (requests.writeStream
-              .foreachBatch(lambda df, i: _handle(output, i, df, write_outputs))
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    return start_batches(requests, output, checkpoint, write_outputs, trigger)
 
 
 def _empty_requests(spark: SparkSession) -> DataFrame:
@@ -168,7 +176,7 @@ def ingested_tables(spark: SparkSession, output: str) -> dict:
             for name in INGEST_TABLES}
 
 
-def _stream_folder(spark: SparkSession, name: str, source: str, file_glob: str) -> str:
+def stream_folder(spark: SparkSession, name: str, source: str, file_glob: str) -> str:
     """Where the job goes on for the request files of ``source``.
 
     A stream never reads a file twice, so it would miss a file that was replaced under its
@@ -199,7 +207,7 @@ def score_request_stream_job(spark: SparkSession, folder: str,
     source folder, so a rerun resumes from the checkpoint, unless files were replaced.
     """
     card = load_scorecard(spark, folder)
-    root = _stream_folder(spark, "request_stream", folder, file_glob)
+    root = stream_folder(spark, "request_stream", folder, file_glob)
     stream = read_request_stream(spark, folder, file_glob, max_files_per_trigger)
     query = start_request_scoring(stream, card, os.path.join(root, "output"),
                                   os.path.join(root, "checkpoint"), {"availableNow": True})
@@ -211,7 +219,7 @@ def ingest_request_stream_job(spark: SparkSession, folder: str,
                               file_glob: str = "credit_requests*.parquet",
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingests the folder's requests as a stream until all are processed; returns counts."""
-    root = _stream_folder(spark, "ingest_stream", folder, file_glob)
+    root = stream_folder(spark, "ingest_stream", folder, file_glob)
     stream = read_request_stream(spark, folder, file_glob, max_files_per_trigger)
     query = start_request_ingest(stream, os.path.join(root, "output"),
                                  os.path.join(root, "checkpoint"), {"availableNow": True})
