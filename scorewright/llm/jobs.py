@@ -51,8 +51,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_piece_encodings(spark: SparkSession, folder: str, samples: int = 2) -> DataFrame:
-    """Different sampled encodings of every document, drawn without replacement."""
-    return pieces.encode(read_table(spark, folder, "documents"), pieces.load_vocabulary(), samples)
+    """Different sampled encodings of every document, drawn without replacement, and a digest of what each decodes to."""
+    vocabulary = pieces.load_vocabulary()
+    encodings = pieces.encode(read_table(spark, folder, "documents"), vocabulary, samples)
+    return pieces.decode_rows(encodings, vocabulary).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def count_line_tokens(spark: SparkSession, folder: str) -> DataFrame:

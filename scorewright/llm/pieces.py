@@ -6,15 +6,16 @@ the product of its pieces' weights. A best-first search over perturbed log-proba
 and with the probability that such a draw includes them. Random numbers are hashes of the
 row's key, so a row is always encoded alike.
 
-Pieces don't cross the start of a word, so the lattice is a chain of one small lattice per
-word. The search draws words freely along the best open branch, then opens the branches
-that leave the drawn encoding at each word.
+No piece has a space after another character, so the lattice is a chain of one small
+lattice for each word with the spaces before it. The search draws pieces freely along the
+best open branch, then opens the branches that leave the drawn encoding at each piece.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,14 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes
 
 #: Texts of about so many bytes share their words' lattices.
 BLOCK_BYTES = 1_000_000
-#: A longer run without a space counts as several words.
-MAX_WORD = 32
 SPACE = "▁"
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,11 +91,8 @@ def _power(back: int) -> np.uint64:
 
 
 def _words(text: str) -> list[str]:
-    """The text with a space before it, cut before each space and into MAX_WORD."""
-    words = [SPACE + part for part in text.replace(" ", SPACE).split(SPACE)]
-    if max(map(len, words)) <= MAX_WORD:
-        return words
-    return [w[i:i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
+    """The text with a space before it, cut where a run of spaces begins."""
+    return _WORD.findall(SPACE + text.replace(" ", SPACE))
 
 
 def _seeds(key: np.ndarray | np.uint64, places: np.ndarray) -> np.ndarray:
@@ -107,24 +105,19 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
     return ((mixed(seeds) >> np.uint64(11)).astype(float) + 0.5) / 2**53
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """Encoded words: all ids, where each word's begin, and each word's log-probability."""
-
-    ids: np.ndarray
-    begins: np.ndarray
-    logs: np.ndarray
-
-    def word(self, at: int) -> bytes:
-        return self.ids[self.begins[at]:self.begins[at + 1]].tobytes()
-
-    def part(self, low: int, high: int) -> Encoding:
-        begins = self.begins[low:high + 1]
-        return Encoding(self.ids[begins[0]:begins[-1]], begins - begins[0], self.logs[low:high])
-
-    def then(self, other: Encoding) -> Encoding:
-        return Encoding(np.concatenate([self.ids, other.ids]), np.concatenate([self.begins, other.begins[1:] + self.begins[-1]]),
-                        np.concatenate([self.logs, other.logs]))
+def _others(shares: np.ndarray) -> np.ndarray:
+    """For each log-share, the log of what the others in its row have together."""
+    with np.errstate(divide="ignore"):
+        others = np.log1p(-np.exp(shares))
+    # Next to the greatest share too little may be left for a subtraction, so the others are added up.
+    rows, greatest = np.arange(len(shares)), shares.argmax(axis=1)
+    left = shares.copy()
+    left[rows, greatest] = -np.inf
+    top = left.max(axis=1)
+    others[rows, greatest] = top
+    rows = np.flatnonzero(top > -np.inf)
+    others[rows, greatest[rows]] += np.log(np.exp(left[rows] - top[rows, None]).sum(axis=1))
+    return others
 
 
 class Lattices:
@@ -134,134 +127,159 @@ class Lattices:
     likely a way that ends there ends with it. An id below 0 is a character without a piece.
     The first characters of all words come first, then the second ones, and so on, longer
     words before shorter ones, so that each step through the words is one slice.
+
+    ``others`` is how likely such a way ends with any other piece.
+
+    A way through a word is a list of picks, from the word's end to its start; a pick is an
+    index into the flat ``ids`` and ``shares``.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
         self.sizes = np.array([len(w) for w in words])
-        order = np.argsort(-self.sizes, kind="stable")
-        self.column = np.argsort(order)
+        self.column = np.argsort(np.argsort(-self.sizes, kind="stable"))
         reaching = np.cumsum(np.bincount(self.sizes)[::-1])[::-1][1:].tolist()  # words with a character at each place
         self.begins = np.cumsum([0, *reaching])
-        codes, first = _codes("".join(words)), (np.cumsum(self.sizes) - self.sizes)[order]
-        codes = np.concatenate([codes[first[:n] + place] for place, n in enumerate(reaching)])
+        self.places = np.repeat(np.arange(len(reaching)), reaching)
+        codes, longest = _codes("".join(words)), len(vocabulary.hashes)
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        at = self.begins[place] + np.repeat(self.column, self.sizes)
 
-        longest = len(vocabulary.hashes)
+        self.longest = longest
         self.ids = np.zeros((len(codes), longest), np.int32)
+        weights = np.full((longest, len(codes)), -np.inf)
+        rolled, hashed = _rolled(codes, 0), np.zeros(len(codes), np.uint64)
+        for length, (known, ids) in enumerate(vocabulary.hashes[:len(reaching)], 1):
+            hashed[length - 1:] += rolled[:len(codes) - length + 1] * _power(length - 1)
+            if not len(known):
+                continue
+            # Most strings are no piece; a look at some bits of their hashes tells.
+            used = np.zeros(1 << 18, bool)
+            used[known >> np.uint64(46)] = True
+            fits = np.flatnonzero(used[hashed >> np.uint64(46)] & (place >= length - 1))
+            near = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
+            found = known[near] == hashed[fits]
+            fits, chosen = at[fits[found]], ids[near[found]]
+            self.ids[fits, length - 1] = chosen
+            weights[length - 1, fits] = vocabulary.weights[chosen]
+        alone = np.flatnonzero(np.isinf(weights[0, at]))
+        self.ids[at[alone], 0] = -1 - codes[alone].astype(np.int32)
+        weights[0, at[alone]] = vocabulary.weights[vocabulary.byte_ids[0]] * (
+            1 + np.searchsorted([0x80, 0x800, 0x10000], codes[alone], "right"))
+
         self.shares = np.full((len(codes), longest), -np.inf, np.float32)
         self.cumulated = np.ones((len(codes), longest), np.float32)
-        # Most strings are no piece; a look at some bits of their hashes tells.
-        used = np.zeros((longest, 1 << 18), bool)
-        for own, (known, _) in zip(used, vocabulary.hashes):
-            own[known >> np.uint64(46)] = True
-        rolled, total = _rolled(codes, 0), np.zeros(len(codes))
+        total = np.zeros(len(codes))
         for place, n in enumerate(reaching):
             here, width = self.begins[place], min(place + 1, longest)
-            hashed, logs = np.zeros(n, np.uint64), np.full((width, n), -np.inf)
-            for length, (known, ids) in enumerate(vocabulary.hashes[:width], 1):
-                start = self.begins[place - length + 1]
-                hashed += rolled[start:start + n] * _power(length - 1)
-                fits = np.flatnonzero(used[length - 1][hashed >> np.uint64(46)])
-                if len(fits):
-                    at = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
-                    found = known[at] == hashed[fits]
-                    fits, at = fits[found], at[found]
-                    self.ids[here + fits, length - 1] = ids[at]
-                    logs[length - 1, fits] = vocabulary.weights[ids[at]]
-                if length == 1:
-                    alone = np.flatnonzero(np.isinf(logs[0]))
-                    own = codes[here + alone]
-                    self.ids[here + alone, 0] = -1 - own.astype(np.int32)
-                    logs[0, alone] = vocabulary.weights[vocabulary.byte_ids[0]] * (1 + np.searchsorted([0x80, 0x800, 0x10000], own, "right"))
-                if length <= place:
-                    logs[length - 1] += total[self.begins[place - length]:][:n]
+            logs = weights[:width, here:here + n]
+            for length in range(1, min(place, longest) + 1):
+                logs[length - 1] += total[self.begins[place - length]:][:n]
             top = logs.max(axis=0)
             cumulated = np.cumsum(np.exp((logs - top).astype(np.float32)), axis=0)
             total[here:here + n] = top + np.log(cumulated[-1])
             self.shares[here:here + n, :width] = (logs - total[here:here + n]).T
             self.cumulated[here:here + n, :width] = (cumulated / cumulated[-1]).T
-
-    def draw(self, words: np.ndarray, seeds: np.ndarray) -> Encoding:
-        """A random encoding of each of the words, given by number, each from its own seed."""
-        logs, counts = np.zeros(len(words)), np.zeros(len(words), np.int64)
-        open_ones, columns, places, steps = np.arange(len(words)), self.column[words], self.sizes[words] - 1, []
-        while len(open_ones):
+        self.others = _others(self.shares)
+
+    def draw(self, columns: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random picks from a place of each word back to its start, and where each word's picks begin."""
+        counts, steps = np.zeros(len(columns), np.int64), []
+        which = np.flatnonzero(places >= 0)
+        columns, places, seeds = columns[which], places[which], seeds[which]
+        while len(which):
             ends = self.begins[places] + columns
             drawn = (self.cumulated.take(ends, axis=0) < _uniform(seeds).astype(np.float32)[:, None]).sum(axis=1)
-            steps.append((open_ones, self.ids[ends, drawn]))
-            logs[open_ones] += self.shares[ends, drawn]
-            counts[open_ones] += 1
+            steps.append((which, ends * self.longest + drawn))
+            counts[which] += 1
             places = places - drawn - 1
             going = places >= 0
-            open_ones, columns, places, seeds = open_ones[going], columns[going], places[going], seeds[going] + _STEP
+            which, columns, places, seeds = which[going], columns[going], places[going], seeds[going] + _STEP
         begins = np.concatenate([[0], np.cumsum(counts)])
-        ids = np.zeros(begins[-1], np.int32)
-        for step, (which, chosen) in enumerate(steps):
-            ids[begins[which + 1] - 1 - step] = chosen
-        return Encoding(ids, begins, logs)
+        picks = np.zeros(begins[-1], np.int64)
+        for step, (some, picked) in enumerate(steps):
+            picks[begins[some] + step] = picked
+        return picks, begins
+
+    def closing(self, picks: np.ndarray) -> np.ndarray:
+        """Which picks reach the start of their word."""
+        return self.places[picks // self.longest] == picks % self.longest
+
+    def spelled(self, picks: np.ndarray) -> np.ndarray:
+        """The ids of the picks, in the order of the text."""
+        last = np.flatnonzero(self.closing(picks))
+        first = np.concatenate([[0], last[:-1] + 1])[:len(last)]
+        return self.ids.take(picks[np.repeat(first + last, last - first + 1) - np.arange(len(picks))])
 
 
 @dataclass(frozen=True, order=True)
 class Branch:
-    """Encodings that follow ``base`` up to word ``at`` and have none of ``taken`` there."""
+    """Encodings with the first ``at`` of the picks, and then a piece whose length is none of ``taken``."""
 
     negative: float  # their greatest perturbed log-probability, negated
-    base: Encoding = field(compare=False)
+    picks: np.ndarray = field(compare=False)
     at: int = field(compare=False)
-    taken: dict[bytes, float] = field(compare=False)
-
-
-def _untaken(lattices: Lattices, branch: Branch, words: np.ndarray, rest: Encoding, seed: np.uint64) -> Encoding:
-    """``rest`` with its first word drawn again until it is none of those taken."""
-    tries = np.arange(64)
-    while rest.word(0) in branch.taken:
-        several = lattices.draw(np.repeat(words[branch.at], 64), _seeds(seed, tries))
-        k = next((k for k in range(64) if several.word(k) not in branch.taken), 0)
-        rest, tries = several.part(k, k + 1).then(rest.part(1, len(rest.logs))), tries + 64
-    return rest
-
-
-def _left_open(drawn: Encoding, branch: Branch, seed: np.uint64, most: int) -> list[Branch]:
-    """The ``most`` best branches that leave the drawn encoding at a word of its own."""
-    at = branch.at
-    used = np.exp(drawn.logs[at:])
-    used[0] += sum(map(np.exp, branch.taken.values()))
-    leaving = np.flatnonzero(used < 1 - 1e-5)
-    masses = (np.cumsum(drawn.logs) - drawn.logs)[at:][leaving] + np.log1p(-used[leaving])
+    taken: list[int] = field(compare=False)
+
+
+def _turned(lattices: Lattices, branch: Branch, words: np.ndarray, seed: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The branch's picks with a new one at its end, and the columns and places from which to go on."""
+    if not branch.taken:
+        return branch.picks, lattices.column[words], lattices.sizes[words] - 1
+    end = branch.picks[branch.at] // lattices.longest
+    logs = lattices.shares[end].astype(float)
+    logs[branch.taken] = -np.inf
+    cut = int(np.argmax(logs - np.log(-np.log(_uniform(_seeds(seed, np.arange(len(logs))))))))
+    later = words[1 + np.count_nonzero(lattices.closing(branch.picks[:branch.at])):]
+    place = lattices.places[end]
+    return (np.append(branch.picks[:branch.at], end * lattices.longest + cut),
+            np.append(end - lattices.begins[place], lattices.column[later]),
+            np.append(place - cut - 1, lattices.sizes[later] - 1))
+
+
+def _left_open(lattices: Lattices, picks: np.ndarray, logs: np.ndarray, branch: Branch, seed: np.uint64, most: int) -> list[Branch]:
+    """The ``most`` best branches that leave the drawn encoding at a pick of its own."""
+    others = lattices.others.take(picks[branch.at:])
+    if branch.taken:
+        end, cut = divmod(int(picks[branch.at]), lattices.longest)
+        others[0] = np.logaddexp.reduce(np.delete(lattices.shares[end], [cut, *branch.taken]))
+    leaving = np.flatnonzero(others > -np.inf)
+    masses = (np.cumsum(logs) - logs)[branch.at:][leaving] + others[leaving]
     tops = masses - np.log(np.exp(masses + branch.negative) - np.log(_uniform(_seeds(seed, leaving))))
-    return [Branch(-tops[k], drawn, word, {drawn.word(word): drawn.logs[word]} | (branch.taken if word == at else {}))
-            for k in np.argsort(-tops)[:most].tolist() for word in [at + int(leaving[k])]]
+    best = np.argpartition(-tops, most)[:most] if most < len(tops) else np.arange(len(tops))
+    return [Branch(-tops[k], picks, branch.at + n, [int(picks[branch.at + n]) % lattices.longest] + (branch.taken if n == 0 else []))
+            for k in best.tolist() for n in [int(leaving[k])]]
 
 
 def sample_encodings(lattices: Lattices, texts: list[np.ndarray], samples: int, keys: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text, given as its words, up to ``samples`` different encodings: ids, log-probability, inclusion.
 
-    There are fewer if the text has no more; an empty text has one, without ids. The
-    searches of all texts advance together, so that each step draws for all of them at once.
+    There are fewer if the text has no more. The searches of all texts advance together,
+    so that each step draws for all of them at once.
     """
-    nothing = Encoding(np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0))
+    nothing = np.zeros(0, np.int64)
     seeds = mixed(keys.astype(np.int64).view(np.uint64) + _STEP)
-    branches = [[Branch(top, nothing, 0, {})] for top in np.log(-np.log(_uniform(seeds)))]
-    found: list[list[Encoding]] = [[] if len(words) else [nothing] for words in texts]
-    going = [t for t, words in enumerate(texts) if len(words)]
+    branches = [[Branch(top, nothing, 0, [])] for top in np.log(-np.log(_uniform(seeds)))]
+    found: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
     for number in range(samples):
-        going = [t for t in going if branches[t]]
+        going = [t for t, open_ones in enumerate(branches) if open_ones]
         if not going:
             break
         seeds = mixed(seeds + _STEP)
         best = [heapq.heappop(branches[t]) for t in going]
-        rests = [texts[t][b.at:] for t, b in zip(going, best)]
-        ends = np.cumsum([len(r) for r in rests])
-        places = np.arange(ends[-1]) - np.repeat(ends - [len(r) for r in rests], [len(r) for r in rests])
-        drawn = lattices.draw(np.concatenate(rests), _seeds(np.repeat(seeds[going], [len(r) for r in rests]), places))
-        for t, branch, rest, end in zip(going, best, rests, ends.tolist()):
-            own = _untaken(lattices, branch, texts[t], drawn.part(end - len(rest), end), ~seeds[t])
-            whole = branch.base.part(0, branch.at).then(own) if branch.at else own
-            found[t].append(whole)
-            for other in _left_open(whole, branch, seeds[t] ^ _STEP, samples - number):
+        kept, columns, places = zip(*(_turned(lattices, b, texts[t], ~seeds[t]) for t, b in zip(going, best)))
+        sizes = np.array([len(c) for c in columns])
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        within = np.arange(edges[-1]) - np.repeat(edges[:-1], sizes)
+        drawn, begins = lattices.draw(np.concatenate(columns), np.concatenate(places), _seeds(np.repeat(seeds[going], sizes), within))
+        for t, branch, own, low, high in zip(going, best, kept, begins[edges[:-1]].tolist(), begins[edges[1:]].tolist()):
+            picks = np.concatenate([own, drawn[low:high]])
+            logs = lattices.shares.take(picks).astype(float)
+            found[t].append((picks, float(logs.sum())))
+            for other in _left_open(lattices, picks, logs, branch, seeds[t] ^ _STEP, samples - number):
                 heapq.heappush(branches[t], other)
     # An encoding is included if its perturbed log-probability exceeds that of the best one left out.
-    limits = [-b[0].negative if b and len(words) else -np.inf for b, words in zip(branches, texts)]
-    return [[(x.ids, float(x.logs.sum()), float(-np.expm1(-np.exp(min(x.logs.sum() - limit, 700))))) for x in own]
+    limits = [-b[0].negative if b else -np.inf for b in branches]
+    return [[(lattices.spelled(picks), log, float(-np.expm1(-np.exp(min(log - limit, 700))))) for picks, log in own]
             for own, limit in zip(found, limits)]
 
 
@@ -279,13 +297,14 @@ def _with_bytes(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(vocabulary: Vocabulary, texts: list[str], keys: list[int], samples: int) -> Iterator[list[tuple]]:
-    """For each text its encodings, as from ``sample_encodings``."""
+    """For each text its encodings, as from ``sample_encodings``; an empty text has one, without ids."""
     numbers: defaultdict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    words = [np.array([numbers[w] for w in _words(t)] if t else [], np.int64) for t in texts]
-    lattices = Lattices(vocabulary, list(numbers)) if numbers else None
-    for encodings in sample_encodings(lattices, words, samples, np.array(keys, np.int64)):
-        yield [(_with_bytes(vocabulary, ids), *rest) for ids, *rest in encodings]
+    words = [np.array([numbers[w] for w in _words(t)], np.int64) for t in texts if t]
+    own_keys = np.array([k for k, t in zip(keys, texts) if t], np.int64)
+    found = iter(sample_encodings(Lattices(vocabulary, list(numbers)), words, samples, own_keys) if words else [])
+    for text in texts:
+        yield [(_with_bytes(vocabulary, ids), *rest) for ids, *rest in next(found)] if text else [(np.zeros(0, np.int32), 0.0, 1.0)]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 1) -> DataFrame:
@@ -315,4 +334,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 1) -> DataFra
 
 def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
     """The text that ``ids`` encode; a U+2581 in it has become a space."""
-    return b"".join(vocabulary.surface[i] for i in ids).decode("utf-8", "replace")[1:]
+    return b"".join([vocabulary.surface[i] for i in ids]).decode("utf-8", "replace")[1:]
+
+
+def decode_rows(encodings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encodings`` with a column ``text`` that holds what their ``ids`` stand for.
+
+    It replaces a column of that name. Null ids give a null text, no ids an empty one.
+    """
+    shared = encodings.sparkSession.sparkContext.broadcast(vocabulary)
+    encodings = encodings.drop("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if ids is None else decode(shared.value, ids) for ids in batch["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+    return encodings.mapInArrow(run, StructType([*encodings.schema, StructField("text", StringType())]))

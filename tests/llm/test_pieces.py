@@ -1,12 +1,15 @@
 """Encodings decode to their text, differ, and come as often as their probability says."""
 
+import os
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from scorewright.llm.pieces import decode, encode, encode_texts, load_vocabulary
+from scorewright.llm.pieces import decode, decode_rows, encode, encode_texts, load_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +42,31 @@ def test_samples_follow_the_lattice(vocabulary):
         assert abs(pairs[a, b] / len(rows) - wanted) < 0.03
     # Weighted by inclusion, the samples stand for the whole: each estimate is unbiased.
     assert abs(np.mean([sum(np.exp(x) / p for _, x, p in r) for r in rows]) - 1) < 0.05
+
+
+def all_encodings(text):
+    """Every way to write the text in pieces of the model, by recursion over its own list of pieces."""
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = {model.id_to_piece(i): i for i in range(3 + 256, model.get_piece_size())}
+
+    def ways(rest):
+        return [()] if not rest else [(ids[rest[:n]], *way) for n in range(1, len(rest) + 1) if rest[:n] in ids for way in ways(rest[n:])]
+
+    return ways("▁" + text.replace(" ", "▁"))
+
+
+@pytest.mark.parametrize("text", ["a", "the", "    a  b", "o n", "x" * 9])
+def test_every_encoding_comes_if_enough_are_asked_for(vocabulary, text):
+    wanted = all_encodings(text)
+    found, = encode_texts(vocabulary, [text], [7], len(wanted) + 5)
+    assert sorted(tuple(ids.tolist()) for ids, _, _ in found) == sorted(wanted)
+    assert abs(sum(np.exp(log) for _, log, _ in found) - 1) < 1e-4
+    weights = [vocabulary.weights[ids].sum() for ids, _, _ in found]
+    assert np.ptp([log - weight for weight, (_, log, _) in zip(weights, found)]) < 1e-4
+
+
+def test_decoded_tables(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "two  words"), (1, "two  words"), (2, ""), (3, None), (4, "ж" * 3000)], "doc_id long, text string")
+    rows = decode_rows(encode(docs, vocabulary, 2).withColumn("text", F.lit("old")), vocabulary).collect()
+    assert {(r.doc_id, r.text) for r in rows} == {(r.doc_id, r.text) for r in docs.collect()}
+    assert len(rows) == 2 + 2 + 1 + 1 + 2
