@@ -6,15 +6,14 @@ instead of one group-by per measure followed by outer joins.
 
 The contract side is first reduced to one row per (application, family, code)
 by ``contract_keys``: the number of contract rows with that code, the sum of
-their limits and payments, and so on.  Joining monthly rows to these keys is a
-many-to-one join whose arithmetic reproduces the row-level pairing exactly
+their limits and payments, and so on.  Each month meets one such key, whose arithmetic reproduces the row-level pairing exactly
 (a month paired with k contract rows counts its balance k times), while a code
 repeated many times cannot multiply rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.features_spec import CASH_LOAN, CONSUMER_LOAN, LIVING_PHASE, OVERDRAFT
@@ -32,6 +31,8 @@ PANEL_COLUMNS = (
     "cc_ln_grp", "in_ln_grp", "nonin_ln_group",
 )
 
+PAIRED_SUMS = ("n_rows", "limit_sum", "n_overdraft", "pay_all", "n_cash", "pay_cash", "n_consumer", "pay_consumer")
+
 
 def contract_keys(typed_contracts: DataFrame) -> DataFrame:
     """One row per (application, family, code), null codes included.
@@ -84,15 +85,18 @@ def attach_as_of(profiles: DataFrame, applications: DataFrame) -> DataFrame:
 
 
 def pair_with_contracts(profiles: DataFrame, keys: DataFrame) -> DataFrame:
-    """Monthly rows joined to their contract key (null-safe on the code)."""
-    k = keys.select(F.col("application_id").alias("k_application_id"),
-                    F.col("family").alias("k_family"),
-                    F.col("contract_code").alias("k_contract_code"),
-                    "n_rows", "limit_sum", "n_overdraft", "pay_all", "n_cash", "pay_cash",
-                    "n_consumer", "pay_consumer")
-    on = ((profiles.application_id == k.k_application_id) & (profiles.family == k.k_family)
-          & profiles.contract_code.eqNullSafe(k.k_contract_code))
-    return profiles.join(k, on, "left")
+    """Monthly rows with the sums of their contract key (null-safe on the code).
+
+    Both tables are stacked, and a window hands each key's sums to its months. Unlike a
+    join on three columns, it works on tables that are partitioned by application alone,
+    whatever the session's settings, so the monthly history is not shuffled again.
+    """
+    on = ["application_id", "family", "contract_code"]
+    months = profiles.withColumn("is_month", F.lit(True))
+    stacked = months.unionByName(keys.select(*on, *PAIRED_SUMS, F.lit(False).alias("is_month")), allowMissingColumns=True)
+    same_key = Window.partitionBy(*on)
+    paired = stacked.withColumns({c: F.max(c).over(same_key) for c in PAIRED_SUMS})
+    return paired.where("is_month").drop("is_month")
 
 
 def _monthly_aggregates() -> list[Column]:
@@ -158,7 +162,7 @@ def monthly_measures(typed_profiles: DataFrame, typed_contracts: DataFrame,
 
     With ``applications`` the rows carry ``as_of`` and ``age``; with ``max_age``
     only months aged 0 to ``max_age`` are aggregated, which is done before the
-    contract join so that old history never reaches the shuffle-free joins.
+    months meet their contracts, so that old history is dropped early.
     """
     if applications is not None:
         rows = attach_as_of(typed_profiles, applications)

@@ -25,7 +25,7 @@ from scorewright.operators.measures import (
     measure_quality_report,
     typed_contracts,
 )
-from scorewright.operators.summaries import summary_features
+from scorewright.operators.summaries import renounced_cards, terminated_contracts
 from scorewright.plans.inputs import KEY, BureauInputs, bureau_inputs, by_application
 from scorewright.session import job_folder
 from scorewright.sources import tables
@@ -191,17 +191,14 @@ def _lookback_feature(spark: SparkSession, folder: str, column: str, family: str
     return _with_applications(inputs, lookback_features(rows), column)
 
 
-def _summary_feature(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    inputs = bureau_inputs(spark, folder)
-    return _with_applications(inputs, summary_features(inputs.summary_items), column)
-
-
 def contracts_summary_terminates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _summary_feature(spark, folder, "contracts_summary_terminates")
+    inputs = bureau_inputs(spark, folder)
+    return _with_applications(inputs, terminated_contracts(inputs.summary_items), "contracts_summary_terminates")
 
 
 def card_summary_renounces_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _summary_feature(spark, folder, "card_summary_renounces")
+    inputs = bureau_inputs(spark, folder)
+    return _with_applications(inputs, renounced_cards(inputs.summary_items), "card_summary_renounces")
 
 
 def pct_rm_term_lv_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Spark session settings and the shared working folder.
 
-The plans key every join and aggregate by the application id.  With the
-settings below, a table that was hash-partitioned by that id once keeps that
-partitioning through the contract join, the monthly aggregate, the per-application
-aggregate and the final join, so each base table is shuffled exactly once.
+The plans key every join and aggregate by the application id.  A table that was
+hash-partitioned by that id once keeps that partitioning up to the final join,
+whatever the session's settings.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Let joins on (application_id, family, contract_code) reuse a partitioning
+    # Let row-level joins on (application_id, family, contract_code) reuse a partitioning
     # on application_id alone instead of shuffling both sides again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Naive local timestamps throughout; pin the zone so nothing shifts.

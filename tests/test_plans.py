@@ -21,11 +21,12 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 @contextlib.contextmanager
 def at_scale(spark):
-    """Plans as a large input gets them: no broadcast joins, no adaptive re-planning."""
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
-                                            "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    """Plans as a large input gets them in a plain session: no broadcast joins, no adaptive re-planning."""
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+             "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    saved = {k: spark.conf.get(k) for k in plain}
+    for k, v in plain.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
@@ -61,6 +62,19 @@ def test_feature_table_shuffles_each_input_once(spark):
     assert "PushedFilters" in plan
 
 
+@pytest.mark.parametrize("job", [extract_jobs.monthly_panel_job, extract_jobs.lookback_stats_job])
+def test_monthly_jobs_shuffle_each_table_once(spark, job):
+    with at_scale(spark):
+        plan = physical_plan(job(spark, data_dir("sf0.001")))
+    assert shuffles(plan) <= 3, plan  # applications, contracts, profiles
+
+
+@pytest.mark.parametrize("job", [extract_jobs.contracts_summary_terminates_job, extract_jobs.card_summary_renounces_job])
+def test_summary_items_are_filtered_in_the_scan(spark, job):
+    plan = physical_plan(job(spark, data_dir("sf0.001")))
+    assert re.search(r"report_summaries\.parquet.*PushedFilters: \[[^]]*item", plan), plan
+
+
 def test_scoring_adds_no_shuffle(spark):
     with at_scale(spark):
         features = physical_plan(extract_jobs.feature_table(spark, data_dir("sf0.001")))
