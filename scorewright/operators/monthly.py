@@ -6,9 +6,10 @@ instead of one group-by per measure followed by outer joins.
 
 The contract side is first reduced to one row per (application, family, code)
 by ``contract_keys``: the number of contract rows with that code, the sum of
-their limits and payments, and so on.  Each month meets one such key, whose arithmetic reproduces the row-level pairing exactly
-(a month paired with k contract rows counts its balance k times), while a code
-repeated many times cannot multiply rows.
+their limits and payments, and so on.  Each month meets one such
+key, whose arithmetic reproduces the row-level pairing exactly (a month paired
+with k contract rows counts its balance k times), while a code repeated many
+times cannot multiply rows.
 """
 
 from __future__ import annotations
