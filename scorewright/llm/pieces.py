@@ -29,7 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes
 
 #: Texts of about so many bytes share their words' lattices.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 500_000
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -347,7 +347,11 @@ def decode_rows(encodings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else decode(shared.value, ids) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            ids, offsets = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_numpy()
+            for low, high in row_blocks(offsets, BLOCK_BYTES):
+                part = batch.slice(low, high - low)
+                texts = [decode(shared.value, ids[a:b].tolist()) if known else None
+                         for a, b, known in zip(offsets[low:high], offsets[low + 1:high + 1], part["ids"].is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encodings.mapInArrow(run, StructType([*encodings.schema, StructField("text", StringType())]))
