@@ -5,7 +5,8 @@ n-grams are dealt by hash into more parts than they can differ in, one part is t
 both. Sets that share a part are gathered in groups, and each group is joined by itself:
 its ordered sets form a tree, each set is carried down the tree with the overlap so far,
 and branches whose remaining length can't bring enough overlap are left out. The links
-found give the components.
+found give the components. Where chains of shared parts would make a group too large, every
+set is compared only with those that it shares a part with.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from scorewright.llm.components import connected_components
 from scorewright.llm.storage import broadcast_if_small, discard, stored
 from scorewright.llm.text_arrays import mixed, row_blocks, text_bytes, word_hashes
 
-#: Larger groups are joined part by part, every part with every other.
+#: Larger groups are split by shared parts. If many sets have the same part, those are joined block by block, every block with every other.
 GROUP_SETS = 4_000
-BROADCAST_ROWS = 5_000_000
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -208,6 +208,25 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def comparisons(ties: DataFrame) -> DataFrame:
+    """``key, group, low, high``: where each set is compared, given ``ties(key, least)``.
+
+    ``least`` is the least set that has a certain part, and every set with that part is tied
+    to it. Sets that ties connect are one group. If they are too many, those tied to the same
+    set are a group, so the copies of a set depend on its own parts and not on the group's
+    size. Only groups that are still too large are dealt to blocks, each pair of them apart.
+    """
+    chains = connected_components(ties.select(F.col("key").alias("a"), F.col("least").alias("b")))
+    large = chains.groupBy("root").agg((F.count("*") > GROUP_SETS).alias("large"))
+    groups = stored(ties.join(chains.join(large, "root"), F.col("key") == F.col("node")).select(
+        "key", F.when(F.col("large"), F.col("least")).otherwise(F.col("root")).alias("group")).distinct(), "groups")
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.col("key"), F.col("blocks")).cast("int")
+    return (groups.join(blocks, "group")
+            .select("key", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select("key", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
 def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, root`` for each row; linked documents have one root.
 
@@ -234,22 +253,17 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     parts = described.select("key", F.explode("parts").alias("part"))
     shared = stored(parts.groupBy("part").agg(F.min("key").alias("least"), F.max("key").alias("most"))
                     .where("least <> most").drop("most"), "shared-parts")
-    groups = connected_components(parts.join(broadcast_if_small(shared), "part").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    # Each set beside the least one of every part it shares: similar sets have such a neighbour in common.
+    ties = stored(parts.join(broadcast_if_small(shared), "part").select("key", "least").distinct(), "ties")
     discard(described, shared)
-
-    # One document for each set, dealt to the parts of its group that it is compared in.
-    chosen = (full.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-              .join(groups, F.col("key") == F.col("node")))
-    parts = groups.groupBy("root").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
-    own = F.pmod(F.col("key"), F.col("parts")).cast("int")
-    wanted = stored(chosen.join(parts, "root").select(
-        F.col("row.doc_id").alias("chosen_id"), F.col("row.text_key").alias("chosen_key"), F.col("root").alias("group"),
-        F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-            F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))).alias("pairs")), "groups")
-    held = F.broadcast if wanted.count() <= BROADCAST_ROWS else (lambda frame: frame)
+    # One document for each set.
+    chosen = full.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+    wanted = stored(chosen.join(comparisons(ties), "key").select(
+        F.col("row.doc_id").alias("chosen_id"), F.col("row.text_key").alias("chosen_key"), "group", "low", "high"), "compared")
+    discard(ties)
     texts = (docs.select("doc_id", "text", once(text_key()).alias("text_key"))
-             .join(held(wanted), F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key")))
-             .select("group", F.explode("pairs").alias("pair"), "text"))
+             .join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_key") == F.col("chosen_key")))
+             .select("group", "low", "high", "text"))
 
     def join_group(group: pa.Table) -> pa.Table:
         sets = [s for chunk in group["text"].chunks for s in ngram_sets(chunk, size)]
@@ -258,7 +272,7 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()),
                          "b": pa.array([keys[j] for _, j in links], pa.int64())})
 
-    links = texts.groupBy("group", "pair").applyInArrow(join_group, "a long, b long")
+    links = texts.groupBy("group", "low", "high").applyInArrow(join_group, "a long, b long")
     found = connected_components(links)
     return keyed.join(found, F.when(F.col("n_shingles") > 0, F.col("key")) == F.col("node"), "left").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "key")).alias("root"))

@@ -45,6 +45,18 @@ def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, group_sets):
         assert found == expected(rows, size, percent)
 
 
+@pytest.mark.parametrize("group_sets", [100, 10])
+def test_long_chains_are_not_compared_as_a_whole(spark, monkeypatch, group_sets):
+    monkeypatch.setattr(ngram_join, "GROUP_SETS", group_sets)
+    # Each set shares a part with the next one only.
+    ties = spark.range(60).selectExpr("explode(array(id, id + 1)) AS key", "id AS least")
+    places = {}
+    for key, *place in ngram_join.comparisons(ties).collect():
+        places.setdefault(key, set()).add(tuple(place))
+    assert all(places[i] & places[i + 1] for i in range(60))
+    assert max(map(len, places.values())) <= 2
+
+
 def test_one_of_each_group_stays_with_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(100))
     kept = [(1, text, "a"), (3, None, "c"), (4, "", "d"), (5, "", "e"), (None, "own", "f"), (1, "another text", "g")]
