@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewright.operators.applications import by_application
 from scorewright.operators.profiles import with_period
 
 
@@ -35,10 +36,11 @@ def extract_audit(applications: DataFrame, contracts: DataFrame, profiles: DataF
                            *(F.lit(int(k == kind)).alias(k) for k in kinds))
 
     contract = {name: F.col(name) for name in ("family", "contract_code")}
-    stacked = (tagged(applications, "is_application", owner=F.col("customer_id"), as_of=F.to_date("as_of"))
-               .union(tagged(contracts, "is_contract", **contract))
-               .union(tagged(with_period(profiles), "is_month", period=F.col("period"), customer_id=F.col("customer_id"), **contract))
-               .repartition("application_id"))
+    stacked = by_application(
+        tagged(applications, "is_application", owner=F.col("customer_id"), as_of=F.to_date("as_of"))
+        .union(tagged(contracts, "is_contract", **contract))
+        .union(tagged(with_period(profiles), "is_month", period=F.col("period"), customer_id=F.col("customer_id"), **contract)),
+        profiles.count())
 
     months = stacked.groupBy("application_id", "family", "contract_code", "period", "customer_id").agg(
         *(F.sum(k).alias(k) for k in kinds), F.max("owner").alias("owner"), F.max("as_of").alias("as_of"))

@@ -9,10 +9,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from scorewright.operators import applications
+from scorewright.operators.audit import extract_audit
 from scorewright.operators.lookback import lookback_stats
 from scorewright.operators.monthly import monthly_measures
 from scorewright.plans import extract_jobs, request_jobs
 from scorewright.plans.inputs import bureau_inputs
+from scorewright.sources import tables
 from tests.conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -110,3 +113,11 @@ def test_scan_reads_only_needed_columns(spark):
     plan = physical_plan(extract_jobs.pct_rm_term_lv_job(spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("last_update" not in s and "credit_limit" not in s for s in schemas)
+
+
+def test_audit_partitions_follow_the_monthly_rows(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    profiles = tables.profiles(spark, folder)
+    monkeypatch.setattr(applications, "TASK_ROWS", profiles.count() // 40)
+    audited = extract_audit(tables.applications(spark, folder), tables.contracts(spark, folder), profiles)
+    assert audited.select(F.spark_partition_id()).distinct().count() > 15
