@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.features_spec import FEATURES
 from scorewright.functions.dates import month_age
 from scorewright.operators import customers, monthly
+from scorewright.operators.applications import by_application
 from scorewright.operators.audit import extract_audit
 from scorewright.operators.lookback import lookback_stats
 from scorewright.operators.measures import cast_profile_measures
@@ -14,7 +15,7 @@ from scorewright.operators.outcomes import application_outcomes, loan_group_migr
 from scorewright.operators.profiles import with_period
 from scorewright.operators.stability import stability
 from scorewright.plans.extract_jobs import feature_table, load_scorecard
-from scorewright.plans.inputs import KEY, bureau_inputs, by_application
+from scorewright.plans.inputs import KEY, bureau_inputs
 from scorewright.session import job_folder
 from scorewright.sources import tables
 from scorewright.sources.sinks import write_and_read
@@ -42,9 +43,11 @@ def bureau_extract_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_lookback_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Balance and loan group of every contract over the 3, 6 and 9 month windows."""
-    months = by_application(with_period(cast_profile_measures(tables.profiles(spark, folder)))
-                            .select(KEY, "family", "contract_code", "period", "residual_amount", "status").where("period IS NOT NULL"))
-    as_of = by_application(tables.applications(spark, folder).select(KEY, "as_of"))
+    profiles = tables.profiles(spark, folder)
+    rows = profiles.count()
+    months = by_application(with_period(cast_profile_measures(profiles))
+                            .select(KEY, "family", "contract_code", "period", "residual_amount", "status").where("period IS NOT NULL"), rows)
+    as_of = by_application(tables.applications(spark, folder).select(KEY, "as_of"), rows)
     aged = months.join(as_of, KEY).withColumn("age", month_age("period", "as_of"))
     return lookback_stats(aged, ("residual_amount", "status"), key=(KEY, "family", "contract_code"))
 

@@ -121,3 +121,11 @@ def test_audit_partitions_follow_the_monthly_rows(spark, monkeypatch):
     monkeypatch.setattr(applications, "TASK_ROWS", profiles.count() // 40)
     audited = extract_audit(tables.applications(spark, folder), tables.contracts(spark, folder), profiles)
     assert audited.select(F.spark_partition_id()).distinct().count() > 15
+
+
+def test_feature_partitions_follow_the_monthly_rows(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(applications, "TASK_ROWS", tables.profiles(spark, folder).count() // 40)
+    inputs = bureau_inputs(spark, folder)
+    for table in (inputs.contracts, inputs.profiles, extract_jobs.feature_table(spark, folder)):
+        assert table.select(F.spark_partition_id()).distinct().count() > 15
