@@ -10,7 +10,7 @@ import pytest
 from scorewright.features_spec import FEATURES
 from scorewright.operators import applications
 from scorewright.operators.scorecard import INTERCEPT
-from scorewright.plans import extract_jobs
+from scorewright.plans import extract_jobs, monitoring_jobs
 
 APPLICATIONS, MONTHS = 200, 24
 
@@ -56,6 +56,7 @@ def most_tasks(spark, run) -> int:
 
 JOBS = [
     extract_jobs.build_feature_table_job,
+    monitoring_jobs.customer_score_changes_job,
 ]
 
 
