@@ -57,6 +57,7 @@ def most_tasks(spark, run) -> int:
 JOBS = [
     extract_jobs.build_feature_table_job,
     monitoring_jobs.customer_score_changes_job,
+    extract_jobs.feature_points_job,
 ]
 
 
