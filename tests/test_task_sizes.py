@@ -58,6 +58,7 @@ JOBS = [
     extract_jobs.build_feature_table_job,
     monitoring_jobs.customer_score_changes_job,
     extract_jobs.feature_points_job,
+    extract_jobs.predict_probability_job,
 ]
 
 
