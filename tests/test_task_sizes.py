@@ -59,6 +59,7 @@ JOBS = [
     monitoring_jobs.customer_score_changes_job,
     extract_jobs.feature_points_job,
     extract_jobs.predict_probability_job,
+    extract_jobs.scale_score_job,
 ]
 
 
