@@ -60,6 +60,7 @@ JOBS = [
     extract_jobs.feature_points_job,
     extract_jobs.predict_probability_job,
     extract_jobs.scale_score_job,
+    extract_jobs.score_extract_batch_job,
 ]
 
 
