@@ -61,6 +61,7 @@ JOBS = [
     extract_jobs.predict_probability_job,
     extract_jobs.scale_score_job,
     extract_jobs.score_extract_batch_job,
+    extract_jobs.score_reasons_job,
 ]
 
 
