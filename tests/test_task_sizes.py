@@ -62,6 +62,7 @@ JOBS = [
     extract_jobs.scale_score_job,
     extract_jobs.score_extract_batch_job,
     extract_jobs.score_reasons_job,
+    extract_jobs.score_response_job,
 ]
 
 
