@@ -63,6 +63,7 @@ JOBS = [
     extract_jobs.score_extract_batch_job,
     extract_jobs.score_reasons_job,
     extract_jobs.score_response_job,
+    extract_jobs.woe_transform_job,
 ]
 
 
