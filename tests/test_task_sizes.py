@@ -10,7 +10,7 @@ import pytest
 from scorewright.features_spec import FEATURES
 from scorewright.operators import applications
 from scorewright.operators.scorecard import INTERCEPT
-from scorewright.plans import extract_jobs, monitoring_jobs
+from scorewright.plans import development_jobs, extract_jobs, monitoring_jobs
 
 APPLICATIONS, MONTHS = 200, 24
 
@@ -64,6 +64,7 @@ JOBS = [
     extract_jobs.score_reasons_job,
     extract_jobs.score_response_job,
     extract_jobs.woe_transform_job,
+    development_jobs.fit_feature_bins_job,
 ]
 
 
