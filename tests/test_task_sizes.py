@@ -65,6 +65,7 @@ JOBS = [
     extract_jobs.score_response_job,
     extract_jobs.woe_transform_job,
     development_jobs.fit_feature_bins_job,
+    development_jobs.scorecard_backtest_job,
 ]
 
 
