@@ -11,6 +11,7 @@ from scorewright.features_spec import FEATURES
 from scorewright.operators import applications
 from scorewright.operators.scorecard import INTERCEPT
 from scorewright.plans import development_jobs, extract_jobs, monitoring_jobs
+from scorewright.plans.score_store import read_delivery, refresh_scores
 
 APPLICATIONS, MONTHS = 200, 24
 
@@ -54,6 +55,11 @@ def most_tasks(spark, run) -> int:
         context.setLocalProperty("spark.job.description", None)
 
 
+def refreshed(spark, folder):
+    store = f"{folder}/{uuid.uuid4().hex}"
+    return refresh_scores(spark, store, read_delivery(spark, folder), extract_jobs.load_scorecard(spark, folder))
+
+
 JOBS = [
     extract_jobs.build_feature_table_job,
     monitoring_jobs.customer_score_changes_job,
@@ -66,6 +72,7 @@ JOBS = [
     extract_jobs.woe_transform_job,
     development_jobs.fit_feature_bins_job,
     development_jobs.scorecard_backtest_job,
+    refreshed,
 ]
 
 
