@@ -73,6 +73,7 @@ JOBS = [
     development_jobs.fit_feature_bins_job,
     development_jobs.scorecard_backtest_job,
     refreshed,
+    monitoring_jobs.scorecard_stability_job,
 ]
 
 
