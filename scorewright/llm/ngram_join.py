@@ -76,6 +76,28 @@ def _part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def describe_sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """For each row of ``doc_id, text_key, text`` its set's key, size and parts.
+
+    The parts of a set take about as much memory as its text, so they are given out in blocks
+    of texts, however many rows come at once.
+    """
+    for batch in batches:
+        _, offsets = text_bytes(batch["text"])
+        for low, high in row_blocks(offsets):
+            block = batch.slice(low, high - low)
+            keys, sizes, parts = [], [], []
+            for grams in ngram_sets(block["text"], size):
+                keys.append(_set_key(grams))
+                sizes.append(len(grams))
+                parts.append((_part_keys(grams, percent) if len(grams) else grams).view(np.int64))
+            ends = np.cumsum([0, *map(len, parts)])
+            yield pa.RecordBatch.from_arrays(
+                [block["doc_id"], block["text_key"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *parts]))],
+                ["doc_id", "text_key", "key", "n_shingles", "parts"])
+
+
 class _Tree:
     """Ordered sets in a prefix tree, its nodes listed depth first.
 
@@ -86,7 +108,8 @@ class _Tree:
     def __init__(self, sets: list[np.ndarray]):
         self.nodes: list[tuple] = []
         self.sizes = [len(s) for s in sets]
-        order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
+        # Big-endian bytes are in the same order as the numbers, and take a fifth of the memory of a list.
+        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
         stack = [(order, 0, -1)]
         parents, runs = [], []
         while stack:
@@ -232,21 +255,8 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     Without words there is no root.
     """
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sizes, parts = [], [], []
-            for grams in ngram_sets(batch["text"], size):
-                keys.append(_set_key(grams))
-                sizes.append(len(grams))
-                parts.append((_part_keys(grams, percent) if len(grams) else grams).view(np.int64))
-            ends = np.cumsum([0, *map(len, parts)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *parts]))],
-                ["doc_id", "text_key", "key", "n_shingles", "parts"])
-
     described = stored(docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text").mapInArrow(
-        describe, "doc_id long, text_key long, key long, n_shingles long, parts array<long>"), "described-sets")
+        lambda batches: describe_sets(batches, size, percent), "doc_id long, text_key long, key long, n_shingles long, parts array<long>"), "described-sets")
     keyed = stored(described.drop("parts"), "sets")
     full = keyed.where("n_shingles > 0")
     # Few parts are in two different sets, so only those meet the sets again.

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorewright.llm import ngram_join
-from scorewright.llm.ngram_join import join_sets, keep_one_of_each, near_duplicates
+from scorewright.llm.ngram_join import describe_sets, join_sets, keep_one_of_each, near_duplicates
 
 SCHEMA = "doc_id long, text string"
 
@@ -85,3 +86,16 @@ def test_links_connect_exactly_the_similar_sets(seed):
         return least
 
     assert set(links) <= similar and groups(links) == groups(similar)
+
+
+def test_parts_of_many_texts_are_given_out_in_blocks():
+    dice = random.Random(4)
+    texts = [" ".join(str(dice.randrange(10**6)) for _ in range(600)) for _ in range(1000)] + [None, ""]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text_key", "text"])
+    found = list(describe_sets([rows], 5, 80))
+    assert max(block.nbytes for block in found) < 1_500_000 < sum(block.nbytes for block in found)
+    whole = pa.Table.from_batches(found)
+    assert whole["doc_id"].to_pylist() == list(range(len(texts)))
+    assert whole["n_shingles"].to_pylist() == [596] * 1000 + [0, 0]
+    alone, = describe_sets([rows.slice(700, 1)], 5, 80)
+    assert alone.to_pylist() == whole.slice(700, 1).to_pylist()
