@@ -105,18 +105,18 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
     return ((mixed(seeds) >> np.uint64(11)).astype(float) + 0.5) / 2**53
 
 
-def _others(shares: np.ndarray) -> np.ndarray:
-    """For each log-share, the log of what the others in its row have together."""
+def _others(shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For the log-share chosen in each row, the log of what the others in the row have together."""
     with np.errstate(divide="ignore"):
-        others = np.log1p(-np.exp(shares))
+        others = np.log1p(-np.exp(shares[np.arange(len(shares)), chosen]))
     # Next to the greatest share too little may be left for a subtraction, so the others are added up.
-    rows, greatest = np.arange(len(shares)), shares.argmax(axis=1)
-    left = shares.copy()
-    left[rows, greatest] = -np.inf
+    greatest = np.flatnonzero(shares.argmax(axis=1) == chosen)
+    left = shares[greatest]
+    left[np.arange(len(left)), chosen[greatest]] = -np.inf
     top = left.max(axis=1)
-    others[rows, greatest] = top
+    others[greatest] = top
     rows = np.flatnonzero(top > -np.inf)
-    others[rows, greatest[rows]] += np.log(np.exp(left[rows] - top[rows, None]).sum(axis=1))
+    others[greatest[rows]] += np.log(np.exp(left[rows] - top[rows, None]).sum(axis=1))
     return others
 
 
@@ -128,8 +128,6 @@ class Lattices:
     The first characters of all words come first, then the second ones, and so on, longer
     words before shorter ones, so that each step through the words is one slice.
 
-    ``others`` is how likely such a way ends with any other piece.
-
     A way through a word is a list of picks, from the word's end to its start; a pick is an
     index into the flat ``ids`` and ``shares``.
     """
@@ -147,18 +145,22 @@ class Lattices:
         self.longest = longest
         self.ids = np.zeros((len(codes), longest), np.int32)
         weights = np.full((longest, len(codes)), -np.inf)
-        rolled, hashed = _rolled(codes, 0), np.zeros(len(codes), np.uint64)
+        rolled = _rolled(codes, 0)
+        ends, hashed = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
         for length, (known, ids) in enumerate(vocabulary.hashes[:len(reaching)], 1):
-            hashed[length - 1:] += rolled[:len(codes) - length + 1] * _power(length - 1)
+            # Only where a word has so many characters does a string of this length end.
+            reached = place[ends] >= length - 1
+            ends, hashed = ends[reached], hashed[reached]
+            hashed += rolled[ends - (length - 1)] * _power(length - 1)
             if not len(known):
                 continue
             # Most strings are no piece; a look at some bits of their hashes tells.
             used = np.zeros(1 << 18, bool)
             used[known >> np.uint64(46)] = True
-            fits = np.flatnonzero(used[hashed >> np.uint64(46)] & (place >= length - 1))
+            fits = np.flatnonzero(used[hashed >> np.uint64(46)])
             near = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
             found = known[near] == hashed[fits]
-            fits, chosen = at[fits[found]], ids[near[found]]
+            fits, chosen = at[ends[fits[found]]], ids[near[found]]
             self.ids[fits, length - 1] = chosen
             weights[length - 1, fits] = vocabulary.weights[chosen]
         alone = np.flatnonzero(np.isinf(weights[0, at]))
@@ -179,7 +181,12 @@ class Lattices:
             total[here:here + n] = top + np.log(cumulated[-1])
             self.shares[here:here + n, :width] = (logs - total[here:here + n]).T
             self.cumulated[here:here + n, :width] = (cumulated / cumulated[-1]).T
-        self.others = _others(self.shares)
+
+    def others(self, picks: np.ndarray) -> np.ndarray:
+        """For each pick, how likely a way that ends there ends with any other piece."""
+        distinct, at = np.unique(picks, return_inverse=True)
+        ends, chosen = np.divmod(distinct, self.longest)
+        return _others(self.shares.take(ends, axis=0), chosen)[at]
 
     def draw(self, columns: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random picks from a place of each word back to its start, and where each word's picks begin."""
@@ -188,7 +195,7 @@ class Lattices:
         columns, places, seeds = columns[which], places[which], seeds[which]
         while len(which):
             ends = self.begins[places] + columns
-            drawn = (self.cumulated.take(ends, axis=0) < _uniform(seeds).astype(np.float32)[:, None]).sum(axis=1)
+            drawn = (self.cumulated.take(ends, axis=0) >= _uniform(seeds).astype(np.float32)[:, None]).argmax(axis=1)
             steps.append((which, ends * self.longest + drawn))
             counts[which] += 1
             places = places - drawn - 1
@@ -236,12 +243,14 @@ def _turned(lattices: Lattices, branch: Branch, words: np.ndarray, seed: np.uint
             np.append(place - cut - 1, lattices.sizes[later] - 1))
 
 
-def _left_open(lattices: Lattices, picks: np.ndarray, logs: np.ndarray, branch: Branch, seed: np.uint64, most: int) -> list[Branch]:
-    """The ``most`` best branches that leave the drawn encoding at a pick of its own."""
-    others = lattices.others.take(picks[branch.at:])
+def _left_open(lattices: Lattices, picks: np.ndarray, logs: np.ndarray, others: np.ndarray, branch: Branch, seed: np.uint64, most: int) -> list[Branch]:
+    """The ``most`` best branches that leave the drawn encoding at a pick of its own.
+
+    ``others`` are those of the picks drawn after the branch's own.
+    """
     if branch.taken:
         end, cut = divmod(int(picks[branch.at]), lattices.longest)
-        others[0] = np.logaddexp.reduce(np.delete(lattices.shares[end], [cut, *branch.taken]))
+        others = np.concatenate([[np.logaddexp.reduce(np.delete(lattices.shares[end], [cut, *branch.taken]))], others])
     leaving = np.flatnonzero(others > -np.inf)
     masses = (np.cumsum(logs) - logs)[branch.at:][leaving] + others[leaving]
     tops = masses - np.log(np.exp(masses + branch.negative) - np.log(_uniform(_seeds(seed, leaving))))
@@ -271,11 +280,12 @@ def sample_encodings(lattices: Lattices, texts: list[np.ndarray], samples: int,
         edges = np.concatenate([[0], np.cumsum(sizes)])
         within = np.arange(edges[-1]) - np.repeat(edges[:-1], sizes)
         drawn, begins = lattices.draw(np.concatenate(columns), np.concatenate(places), _seeds(np.repeat(seeds[going], sizes), within))
+        others = lattices.others(drawn)
         for t, branch, own, low, high in zip(going, best, kept, begins[edges[:-1]].tolist(), begins[edges[1:]].tolist()):
             picks = np.concatenate([own, drawn[low:high]])
             logs = lattices.shares.take(picks).astype(float)
             found[t].append((picks, float(logs.sum())))
-            for other in _left_open(lattices, picks, logs, branch, seeds[t] ^ _STEP, samples - number):
+            for other in _left_open(lattices, picks, logs, others[low:high], branch, seeds[t] ^ _STEP, samples - number):
                 heapq.heappush(branches[t], other)
     # An encoding is included if its perturbed log-probability exceeds that of the best one left out.
     limits = [-b[0].negative if b else -np.inf for b in branches]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from scorewright.llm.pieces import decode, decode_rows, encode, encode_texts, load_vocabulary
+from scorewright.llm.pieces import Lattices, decode, decode_rows, encode, encode_texts, load_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +70,16 @@ def test_decoded_tables(spark, vocabulary):
     rows = decode_rows(encode(docs, vocabulary, 2).withColumn("text", F.lit("old")), vocabulary).collect()
     assert {(r.doc_id, r.text) for r in rows} == {(r.doc_id, r.text) for r in docs.collect()}
     assert len(rows) == 2 + 2 + 1 + 1 + 2
+
+
+def test_lattices_hold_no_shares_of_other_pieces(vocabulary):
+    words = [f"▁{chr(97 + i % 26)}the{i}ing" for i in range(3000)]
+    lattices = Lattices(vocabulary, words)
+    held = sum(x.nbytes for x in vars(lattices).values() if isinstance(x, np.ndarray))
+    assert held < 13 * lattices.longest * sum(map(len, words))
+    picks = np.flatnonzero(lattices.shares > -np.inf)[::7]
+    found = lattices.others(np.r_[picks, picks[:3]])
+    for pick, other in zip([*picks[:500], *picks[:3]], [*found[:500], *found[-3:]]):
+        end, chosen = divmod(int(pick), lattices.longest)
+        rest = np.delete(np.exp(lattices.shares[end].astype(float)), chosen).sum()
+        assert np.isclose(np.exp(other), rest, rtol=1e-3, atol=1e-6)
