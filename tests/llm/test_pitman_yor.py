@@ -1,5 +1,6 @@
 """Base scores by hand, and predictions that beat them on held-out text."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -7,7 +8,9 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from scorewright.llm import pitman_yor
 from scorewright.llm.pitman_yor import DISCOUNT, STRENGTH, score_texts, seat
+from scorewright.llm.text_arrays import word_hashes
 
 SCHEMA = "doc_id long, text string, known string"
 
@@ -37,6 +40,42 @@ def test_scores(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_scores_equal_a_plain_calculation(spark, monkeypatch):
+    """Tokens in several blocks and buckets, with and without numbers of their own, against loops over dictionaries."""
+    for name, value in (("BLOCK_BYTES", 3000), ("BUCKET_TOKENS", 500), ("COMMON", 20), ("FREQUENT", 8)):
+        monkeypatch.setattr(pitman_yor, name, value)
+    dice = random.Random(6)
+    texts = [" ".join(f"w{int(dice.paretovariate(0.7)) % 90}" for _ in range(dice.randrange(60))) for _ in range(200)]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA), F.col("doc_id") % 4 != 2).collect()}
+
+    def tokens(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return [pitman_yor.START, *word_hashes(data, np.array([0, len(data)]))[0].tolist(), pitman_yor.END]
+
+    counts = Counter(p for i, t in enumerate(texts) if i % 4 != 2 for p in itertools.pairwise(tokens(t)))
+    pairs = np.array(list(counts), np.uint64)
+    customers = np.array(list(counts.values()), float)
+    contexts, words = pairs.T
+    total = lambda keys, values: (lambda sums: np.array([sums[k] for k in keys.tolist()]))(
+        {k: values[keys == k].sum() for k in np.unique(keys)})
+    distinct = np.unique(words)
+    tables, chances = np.ones(len(pairs)), []
+    for number in range(2):
+        guests = np.array([tables[words == w].sum() for w in distinct])
+        own = seat(guests, np.full(len(guests), len(distinct) - 1.0), np.full(len(guests), 1 / (len(distinct) + 1)), pitman_yor._draws(distinct, number))
+        rest = (STRENGTH + DISCOUNT * own.sum()) / (len(distinct) + 1)
+        share = dict(zip(distinct.tolist(), (guests - DISCOUNT * own + rest) / (STRENGTH + guests.sum())))
+        tables = seat(customers, total(contexts, tables) - tables, np.array([share[w] for w in words.tolist()]), pitman_yor._draws(pitman_yor._keys(contexts, words), number))
+        everyone, opened = (dict(zip(contexts.tolist(), total(contexts, c))) for c in (customers, tables))
+        seats = {p: c - DISCOUNT * t for p, c, t in zip(counts, customers, tables)}
+        unseen = rest / (STRENGTH + guests.sum())
+        chances.append(lambda p, seats=seats, opened=opened, share=share, unseen=unseen: (
+            seats.get(p, 0) + (STRENGTH + DISCOUNT * opened.get(p[0], 0)) * share.get(p[1], unseen)) / (STRENGTH + everyone.get(p[0], 0)))
+    for i, text in enumerate(texts):
+        expected = sum(math.log10(sum(chance(p) for chance in chances) / 2) for p in itertools.pairwise(tokens(text)))
+        assert math.isclose(found[i].score, expected, rel_tol=1e-6)
+
+
 def test_scores_do_not_depend_on_partitions(spark):
     dice = random.Random(8)
     docs = spark.createDataFrame([(i, " ".join(f"w{min(dice.randrange(30), dice.randrange(30))}" for _ in range(40)), "x") for i in range(300)], SCHEMA)
