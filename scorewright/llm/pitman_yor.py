@@ -141,7 +141,7 @@ class _Pairs:
                 self.rare.append(codes[size:] == other)
         contexts, words = np.concatenate(found, axis=1)
         learned = np.repeat(parts["learned"].to_numpy(), parts["size"].to_numpy())
-        self.keys, first, self.at = np.unique(_keys(contexts, words), return_index=True, return_inverse=True)
+        _, first, self.at = np.unique(_keys(contexts, words), return_index=True, return_inverse=True)
         self.contexts, self.words = contexts[first], words[first]
         self.customers = np.bincount(self.at, learned, len(first))
 
@@ -196,15 +196,28 @@ def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, draws: np.
     return tables
 
 
-def _draws(keys: np.ndarray, number: int) -> np.ndarray:
-    return mixed(keys + np.array([number + 1], np.uint64) * _STEP)
+def _draws(number: int, *keys: np.ndarray) -> np.ndarray:
+    """``xxhash64`` of the keys and the round's number, so that a column expression can give the same draws."""
+    one, two, three, four, five = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turned = lambda values, bits: (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
 
+    def ended(values: np.ndarray) -> np.ndarray:
+        values = (values ^ (values >> np.uint64(33))) * two
+        values = (values ^ (values >> np.uint64(29))) * three
+        return values ^ (values >> np.uint64(32))
 
-def _seatings(keys: np.ndarray, customers: np.ndarray, opened: list[np.ndarray], shares: list[np.ndarray]) -> list[np.ndarray]:
+    found = np.full(len(keys[0]), 42, np.uint64)
+    for key in keys:
+        found = ended(turned((found + five + np.uint64(8)) ^ (turned(key * two, 31) * one), 27) * one + four)
+    return ended(turned((found + five + np.uint64(4)) ^ (np.array([number], np.uint64) * one), 23) * two + three)
+
+
+def _seatings(contexts: np.ndarray, words: np.ndarray, customers: np.ndarray, opened: list[np.ndarray], shares: list[np.ndarray]) -> list[np.ndarray]:
     """The tables of pairs after each round, given those of their contexts before it and what the words got from the shared restaurant."""
     found = [np.minimum(customers, 1)]
     for number, (tables, share) in enumerate(zip(opened, shares)):
-        found.append(seat(customers, tables - found[-1], share, _draws(keys, number)))
+        found.append(seat(customers, tables - found[-1], share, _draws(number, contexts, words)))
     return found[1:]
 
 
@@ -217,7 +230,7 @@ def _shared_seats(number: int, words: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             guests, keys = batch[f"guests{number}"].to_numpy(), batch["word"].to_numpy().view(np.uint64)
-            tables = seat(guests, np.full(len(guests), words - 1), np.full(len(guests), 1 / (words + 1)), _draws(keys, number))
+            tables = seat(guests, np.full(len(guests), words - 1), np.full(len(guests), 1 / (words + 1)), _draws(number, keys))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, f"tables{number}"])
 
     return run
@@ -229,7 +242,7 @@ def _new_tables(sizes: list[tuple[float, float]]) -> Callable:
         for batch in batches:
             contexts, words = (batch[c].to_numpy().view(np.uint64) for c in ("context", "word"))
             shares = [_share(batch[f"guests{i}"].to_numpy(), batch[f"tables{i}"].to_numpy(), *size) for i, size in enumerate(sizes)]
-            tables = _seatings(_keys(contexts, words), batch["customers"].to_numpy(), [batch[f"opened{i}"].to_numpy() for i in range(len(sizes))], shares)[-1]
+            tables = _seatings(contexts, words, batch["customers"].to_numpy(), [batch[f"opened{i}"].to_numpy() for i in range(len(sizes))], shares)[-1]
             none = np.zeros(len(tables))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (
                 (words.view(np.int64), contexts.view(np.int64)), (tables, none), (none, tables))], ["word", "guests", "opened"])
@@ -249,7 +262,7 @@ def _scored(common: np.ndarray, sizes: list[tuple[float, float]], vocabulary: fl
         opened = [columns[f"opened{i}"][before] for i in range(rounds + 1)]
         everyone = STRENGTH + columns["known_after"][before]
         chance = np.zeros(len(own))
-        for i, tables in enumerate(_seatings(pairs.keys, pairs.customers, opened[:-1], shares)):
+        for i, tables in enumerate(_seatings(pairs.contexts, pairs.words, pairs.customers, opened[:-1], shares)):
             chance += (pairs.customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * opened[i + 1]) * shares[i]) / everyone / rounds
         known = columns["known"][own]
         values = np.log10(chance)[pairs.at]

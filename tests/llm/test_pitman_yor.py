@@ -62,10 +62,10 @@ def test_scores_equal_a_plain_calculation(spark, monkeypatch):
     tables, chances = np.ones(len(pairs)), []
     for number in range(2):
         guests = np.array([tables[words == w].sum() for w in distinct])
-        own = seat(guests, np.full(len(guests), len(distinct) - 1.0), np.full(len(guests), 1 / (len(distinct) + 1)), pitman_yor._draws(distinct, number))
+        own = seat(guests, np.full(len(guests), len(distinct) - 1.0), np.full(len(guests), 1 / (len(distinct) + 1)), pitman_yor._draws(number, distinct))
         rest = (STRENGTH + DISCOUNT * own.sum()) / (len(distinct) + 1)
         share = dict(zip(distinct.tolist(), (guests - DISCOUNT * own + rest) / (STRENGTH + guests.sum())))
-        tables = seat(customers, total(contexts, tables) - tables, np.array([share[w] for w in words.tolist()]), pitman_yor._draws(pitman_yor._keys(contexts, words), number))
+        tables = seat(customers, total(contexts, tables) - tables, np.array([share[w] for w in words.tolist()]), pitman_yor._draws(number, contexts, words))
         everyone, opened = (dict(zip(contexts.tolist(), total(contexts, c))) for c in (customers, tables))
         seats = {p: c - DISCOUNT * t for p, c, t in zip(counts, customers, tables)}
         unseen = rest / (STRENGTH + guests.sum())
