@@ -33,6 +33,31 @@ BLOCK_BYTES = 500_000
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64(46)
+
+
+class PieceTable:
+    """The pieces of one length: their sorted hashes, and their ids."""
+
+    def __init__(self, hashes: np.ndarray, ids: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], ids[order]
+        places, first, counts = np.unique(self.hashes >> _PLACE, return_index=True, return_counts=True)
+        self.first = np.full(1 << 64 - int(_PLACE), -1, np.int32)
+        self.first[places] = first
+        self.most = int(counts.max(initial=0))  # hashes with the same first bits
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the strings are pieces, and their ids."""
+        at = self.first.take(hashes >> _PLACE)
+        # Most strings are no piece; the first bits of their hashes tell.
+        fits = np.flatnonzero(at >= 0)
+        at, hashes = at[fits], hashes[fits]
+        for _ in range(self.most - 1):
+            at += self.hashes.take(at) < hashes
+            np.minimum(at, len(self.hashes) - 1, out=at)
+        found = self.hashes.take(at) == hashes
+        return fits[found], self.ids.take(at[found])
 
 
 @dataclass(frozen=True)
@@ -40,7 +65,7 @@ class Vocabulary:
     surface: list[bytes]  # what each piece stands for
     weights: np.ndarray  # log-weights by id
     byte_ids: np.ndarray
-    hashes: list[tuple[np.ndarray, np.ndarray]]  # by length: sorted hashes of the pieces, and their ids
+    hashes: list[PieceTable]  # by length
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -72,8 +97,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         codes = _codes("".join(pieces[i] for i in ids)).reshape(len(ids), length)
         for back in range(length):
             hashed += _rolled(codes[:, length - 1 - back], back)
-        order = np.argsort(hashed)
-        hashes.append((hashed[order], ids[order]))
+        hashes.append(PieceTable(hashed, ids))
     return Vocabulary(surface, weights, byte_ids, hashes)
 
 
@@ -147,20 +171,13 @@ class Lattices:
         weights = np.full((longest, len(codes)), -np.inf)
         rolled = _rolled(codes, 0)
         ends, hashed = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        for length, (known, ids) in enumerate(vocabulary.hashes[:len(reaching)], 1):
+        for length, known in enumerate(vocabulary.hashes[:len(reaching)], 1):
             # Only where a word has so many characters does a string of this length end.
             reached = place[ends] >= length - 1
             ends, hashed = ends[reached], hashed[reached]
             hashed += rolled[ends - (length - 1)] * _power(length - 1)
-            if not len(known):
-                continue
-            # Most strings are no piece; a look at some bits of their hashes tells.
-            used = np.zeros(1 << 18, bool)
-            used[known >> np.uint64(46)] = True
-            fits = np.flatnonzero(used[hashed >> np.uint64(46)])
-            near = np.minimum(np.searchsorted(known, hashed[fits]), len(known) - 1)
-            found = known[near] == hashed[fits]
-            fits, chosen = at[ends[fits[found]]], ids[near[found]]
+            fits, chosen = known.find(hashed)
+            fits = at[ends[fits]]
             self.ids[fits, length - 1] = chosen
             weights[length - 1, fits] = vocabulary.weights[chosen]
         alone = np.flatnonzero(np.isinf(weights[0, at]))
@@ -356,12 +373,16 @@ def decode_rows(encodings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encodings = encodings.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surface = pa.array(shared.value.surface, pa.binary())
         for batch in batches:
-            ids, offsets = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_numpy()
+            ids, offsets = batch["ids"].values, batch["ids"].offsets.to_numpy()
             for low, high in row_blocks(offsets, BLOCK_BYTES):
                 part = batch.slice(low, high - low)
-                texts = [decode(shared.value, ids[a:b].tolist()) if known else None
-                         for a, b, known in zip(offsets[low:high], offsets[low + 1:high + 1], part["ids"].is_valid().to_pylist())]
+                _, ends, data = surface.take(ids[offsets[low]:offsets[high]]).buffers()
+                data = memoryview(data or b"")
+                ends = np.frombuffer(ends, np.int32)[offsets[low:high + 1] - offsets[low]].tolist()
+                texts = [str(data[a:b], "utf-8", "replace")[1:] if known else None
+                         for a, b, known in zip(ends, ends[1:], part["ids"].is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encodings.mapInArrow(run, StructType([*encodings.schema, StructField("text", StringType())]))

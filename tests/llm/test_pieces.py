@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from scorewright.llm.pieces import Lattices, decode, decode_rows, encode, encode_texts, load_vocabulary
+from scorewright.llm.pieces import Lattices, PieceTable, decode, decode_rows, encode, encode_texts, load_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,12 @@ def test_lattices_hold_no_shares_of_other_pieces(vocabulary):
         end, chosen = divmod(int(pick), lattices.longest)
         rest = np.delete(np.exp(lattices.shares[end].astype(float)), chosen).sum()
         assert np.isclose(np.exp(other), rest, rtol=1e-3, atol=1e-6)
+
+
+def test_finds_pieces_whose_hashes_begin_alike():
+    near = np.array([5, 9, 7, 1 << 50, (1 << 50) + 3, (1 << 64) - 1], np.uint64)
+    table = PieceTable(near, np.arange(6, dtype=np.int32))
+    asked = np.array([7, 8, (1 << 50) + 3, 9, 10, (1 << 64) - 1, (1 << 64) - 2, 5, 1 << 60], np.uint64)
+    at, ids = table.find(asked)
+    assert dict(zip(at.tolist(), ids.tolist())) == {0: 2, 2: 4, 3: 1, 5: 5, 7: 0}
+    assert len(PieceTable(near[:0], np.zeros(0, np.int32)).find(asked)[0]) == 0
